@@ -1,0 +1 @@
+"""Crawl request plans as tables: seeds, paged API requests and detail requests."""
