@@ -144,7 +144,7 @@ def mercedes_list_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mercedes_detail_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """car_id, rego, comments, fetched_at of the first parsable detail per car id."""
-    return js.mercedes_detail_map(CaptureRun(spark, data_dir).json).select("car_id", "rego", "comments", "fetched_at")
+    return CaptureRun(spark, data_dir).mercedes_first_details.select("car_id", "rego", "comments", "fetched_at")
 
 
 def list_detail_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def list_detail_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """vehicle_id, problem (no_detail / bad_detail / no_list), detail_captures."""
     r = CaptureRun(spark, data_dir)
     lst = r.mercedes_list.select("vehicle_id", F.lit(True).alias("has_list"))
-    det = js.mercedes_detail_captures(r.json).filter(F.col("car_id").isNotNull()).groupBy(
+    det = r.mercedes_details.filter(F.col("car_id").isNotNull()).groupBy(
         F.col("car_id").alias("vehicle_id")
     ).agg(
         F.count_distinct("capture_id").alias("detail_captures"),
@@ -506,7 +506,7 @@ def run_feed_job(run: CaptureRun, sources, out_dir: str | None = None, files_per
     out = out_dir or run_dir(spark, "feed")
     run.materialize(html=any(s in HTML_SOURCES for s in sources),
                     json=any(s in ("audi", "mercedes") for s in sources))
-    rows = _union_all([run.listings(s) for s in sources])
+    rows = run.all_listings(sources)
     rows.write.mode("overwrite").parquet(f"{out}/listings")
     table = spark.read.parquet(f"{out}/listings")
     exported = table.filter(F.col("dealer_name").isNotNull())
@@ -622,7 +622,7 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _union_all(rows)
     fed = r.feed_listings().groupBy("source").agg(F.count("*").alias("fed"))
     q = r.quarantine_all().filter(F.col("level") == "record").groupBy("source").agg(F.count("*").alias("quarantined"))
-    detail_ids = js.mercedes_detail_map(r.json).select(F.col("car_id").alias("vehicle_id"))
+    detail_ids = r.mercedes_first_details.select(F.col("car_id").alias("vehicle_id"))
     unmatched = r.mercedes_records.filter(F.size("reasons") == 0).join(detail_ids, "vehicle_id", "left_anti").groupBy().count().select(
         F.lit("mercedes").alias("source"), F.col("count").alias("unmatched"))
     unlinked_parts = []

@@ -1,8 +1,11 @@
 """One run over captured inputs: the shared derived frames of every job and report.
 
-``CaptureRun`` reads the four input tables with declared schemas and builds each derived
-frame (page facts, kept pages, per-source records, listings) once, lazily. Jobs that feed
-several outputs from one parse cut lineage with a written table in the shared work folder.
+A run has two layers. The *parsed layer* turns every capture into slim rows exactly once:
+a JSON capture index with its validation reason, audi and mercedes list records, mercedes
+detail rows, and HTML page facts. The *derived layer* (one capture per URL, mappings, joins,
+listings, quarantine) reads only the parsed layer. Batch jobs build the parsed layer from
+the raw tables; the streaming job appends it micro-batch by micro-batch and derives the same
+frames from the stored state, so batch and stream share one definition of every output.
 """
 
 from __future__ import annotations
@@ -12,7 +15,6 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockfeed.functions import fields as fx
 from stockfeed.functions.json import is_json_object
 from stockfeed.operators import dealers as dl
 from stockfeed.operators import html_sources as hs
@@ -29,31 +31,122 @@ from stockfeed.sources.captures import (
 
 SOURCES = ("audi", "mercedes", "jaguar", "landrover", "bmw", "autosports")
 HTML_SOURCES = ("jaguar", "landrover", "bmw", "autosports")
+JSON_SOURCES = ("audi", "mercedes")
 
 LISTING_COLUMNS = FEED_COLUMNS + ["image_urls"]
 # Internal keys every listing row carries: where it came from and how to name it in quarantine.
 LISTING_KEYS = ["source", "capture_id", "pos", "seed_id"]
 
+PARSED_PARTS = ("json_index", "audi_parsed", "mercedes_parsed", "mercedes_details", "facts")
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def json_validation_reason(source, kind, body):
+    """First failing check of a JSON capture: empty, not one object, or no record array."""
+    env = (
+        F.when(
+            (source == "audi") & (kind == "list"),
+            F.json_array_length(F.get_json_object(body, "$.vehicleBasic")).isNotNull(),
+        )
+        .when(
+            (source == "mercedes") & (kind == "list"),
+            F.json_array_length(F.get_json_object(body, "$.products")).isNotNull(),
+        )
+        .otherwise(F.lit(True))
+    )
+    blank = body.isNull() | (F.regexp_replace(body, r"\s+", "") == "")
+    return (
+        F.when(blank, F.lit("empty_body"))
+        .when(~is_json_object(body), F.lit("unparsable_json"))
+        .when(~F.coalesce(env, F.lit(False)), F.lit("missing_envelope"))
+    )
+
+
+def parse_json_captures(json_captures: DataFrame) -> dict[str, DataFrame]:
+    """Parsed layer of JSON captures: index, audi/mercedes list records, mercedes details."""
+    index = json_captures.select(
+        "capture_id", "source", "kind", "url", "seed_id", "fetched_at", "landed_at",
+        json_validation_reason(F.col("source"), F.col("kind"), F.col("body")).alias("reason"),
+    )
+    return {
+        "json_index": index,
+        "audi_parsed": js.audi_records(json_captures, kept=False),
+        "mercedes_parsed": js.mercedes_records(json_captures, kept=False),
+        "mercedes_details": js.mercedes_detail_rows(json_captures),
+    }
+
+
+def parse_html_captures(html_captures: DataFrame) -> dict[str, DataFrame]:
+    """Parsed layer of HTML captures: one slim page-facts row per captured row."""
+    return {"facts": pg.page_facts(html_captures)}
+
+
 class CaptureRun:
     """Inputs of one run and the frames derived from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, *,
+                 parsed: dict[str, DataFrame] | None = None,
+                 dealer_rows: DataFrame | None = None, domains: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.json = read_json_captures(spark, data_dir)
-        self.html = read_html_captures(spark, data_dir)
-        self.dealer_rows = read_dealer_rows(spark, data_dir)
-        self.domains = read_allowed_domains(spark, data_dir)
+        self._parsed = dict(parsed or {})
+        self._json = None if parsed is not None else read_json_captures(spark, data_dir)
+        self._html = None if parsed is not None else read_html_captures(spark, data_dir)
+        self.dealer_rows = dealer_rows if dealer_rows is not None else read_dealer_rows(spark, data_dir)
+        self.domains = domains if domains is not None else read_allowed_domains(spark, data_dir)
+
+    def _part(self, name: str) -> DataFrame:
+        if name not in self._parsed:
+            if name == "facts":
+                self._parsed.update(parse_html_captures(self._html))
+            else:
+                self._parsed.update(parse_json_captures(self._json))
+        return self._parsed[name]
+
+    @property
+    def json_index(self) -> DataFrame:
+        return self._part("json_index")
+
+    @property
+    def audi_parsed(self) -> DataFrame:
+        return self._part("audi_parsed")
+
+    @property
+    def mercedes_parsed(self) -> DataFrame:
+        return self._part("mercedes_parsed")
 
-    # ------------------------------------------------------------------ pages
     @cached_property
+    def mercedes_details(self) -> DataFrame:
+        return self._part("mercedes_details")
+
+    @property
     def facts(self) -> DataFrame:
-        return pg.page_facts(self.html)
+        return self._part("facts")
+
+    @classmethod
+    def from_parsed(cls, spark: SparkSession, parsed: dict[str, DataFrame], dealer_rows: DataFrame,
+                    domains: DataFrame) -> CaptureRun:
+        return cls(spark, parsed=parsed, dealer_rows=dealer_rows, domains=domains)
+
+    @property
+    def json(self) -> DataFrame:
+        """Raw JSON captures (batch runs only)."""
+        return self._json
+
+    @property
+    def html(self) -> DataFrame:
+        """Raw HTML captures (batch runs only)."""
+        return self._html
+
+    # ------------------------------------------------------------------ one capture per URL
+    @cached_property
+    def kept_json_ids(self) -> DataFrame:
+        """Capture ids of JSON captures kept by the one-capture-per-URL rule (slim)."""
+        w = self.json_index.groupBy("url").agg(F.min(F.struct("fetched_at", "capture_id")).alias("w"))
+        return w.select(F.col("w.capture_id").alias("capture_id"))
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -75,6 +168,7 @@ class CaptureRun:
         if json:
             self.audi_records = cut_lineage(self.audi_records)
             self.mercedes_records = cut_lineage(self.mercedes_records)
+            self.mercedes_details = cut_lineage(self.mercedes_details)
 
     # ------------------------------------------------------------------ dealers
     @cached_property
@@ -85,41 +179,46 @@ class CaptureRun:
     def seed_plan(self) -> DataFrame:
         return dl.seed_request_plan(self.dealer_rows)
 
-    # ------------------------------------------------------------------ records
+    # ------------------------------------------------------------------ JSON records
     @cached_property
     def audi_records(self) -> DataFrame:
-        return js.audi_records(self.json)
+        """Audi elements of kept, parsable list pages, with reasons."""
+        return self.audi_parsed.join(self.kept_json_ids, "capture_id", "left_semi")
 
     @cached_property
     def mercedes_records(self) -> DataFrame:
-        return js.mercedes_records(self.json)
+        return self.mercedes_parsed.join(self.kept_json_ids, "capture_id", "left_semi")
 
     @cached_property
     def mercedes_list(self) -> DataFrame:
-        return js.mercedes_list_map(self.json)
+        return js.mercedes_list_map(self.mercedes_records)
 
     @cached_property
     def mercedes_enriched(self) -> DataFrame:
         """Dealer-enriched mercedes list records (before the detail join)."""
         return js.enrich_with_dealers(self.mercedes_list, js.mercedes_dealers(self.dealers_last))
 
+    @cached_property
+    def mercedes_first_details(self) -> DataFrame:
+        return js.first_details(self.mercedes_details)
+
     @cached_property
     def mercedes_joined(self) -> DataFrame:
-        return js.list_detail_join(self.json)
+        return js.list_detail_join(self.mercedes_list, self.mercedes_details)
 
     @cached_property
     def mercedes_listings(self) -> DataFrame:
         return js.enrich_with_dealers(self.mercedes_joined, js.mercedes_dealers(self.dealers_last))
 
+    # ------------------------------------------------------------------ HTML records
     def detail_map(self, source: str) -> DataFrame:
         """Listing records of a source's kept detail pages (HTML sources)."""
+        kept = self.kept.filter(F.col("source") == source)
         if source in pg.JLR:
-            recs = hs.jlr_records(self.kept, self.seed_plan)
-        elif source == "bmw":
-            recs = hs.bmw_records(self.kept)
-        else:
-            recs = hs.autosports_records(self.kept, self.seed_plan)
-        return recs.filter(F.col("source") == source)
+            return hs.jlr_records(kept, self.seed_plan)
+        if source == "bmw":
+            return hs.bmw_records(kept)
+        return hs.autosports_records(kept, self.seed_plan)
 
     @cached_property
     def detail_links(self) -> DataFrame:
@@ -146,40 +245,27 @@ class CaptureRun:
             df = df.withColumn("pos", F.lit(None).cast("int"))
         return df.select(*LISTING_KEYS, *LISTING_COLUMNS)
 
+    def all_listings(self, sources=SOURCES) -> DataFrame:
+        """Linked listing rows of the sources, with and without a dealer name."""
+        return _union([self.listings(s) for s in sources])
+
     def listing_union(self) -> DataFrame:
         """All six sources in one record type; HTML sources over all kept detail pages."""
         return _union([self.listings(s, linked_only=False) for s in SOURCES])
 
     def feed_listings(self, sources=SOURCES) -> DataFrame:
         """Rows the feeds export: linked listings with a dealer name."""
-        return _union([self.listings(s) for s in sources]).filter(F.col("dealer_name").isNotNull())
+        return self.all_listings(sources).filter(F.col("dealer_name").isNotNull())
 
     def no_dealer_rows(self, sources=SOURCES) -> DataFrame:
-        return _union([self.listings(s) for s in sources]).filter(F.col("dealer_name").isNull())
+        return self.all_listings(sources).filter(F.col("dealer_name").isNull())
 
     # ------------------------------------------------------------------ quality
     def capture_validation(self) -> DataFrame:
         """Captures that cannot be read, with the first failing check as the reason."""
-        j = self.json
-        body = F.col("body")
-        env = F.when(
-            (F.col("source") == "audi") & (F.col("kind") == "list"),
-            F.json_array_length(F.get_json_object(body, "$.vehicleBasic")).isNotNull(),
-        ).when(
-            (F.col("source") == "mercedes") & (F.col("kind") == "list"),
-            F.json_array_length(F.get_json_object(body, "$.products")).isNotNull(),
-        ).otherwise(F.lit(True))
-        blank = body.isNull() | (F.regexp_replace(body, r"\s+", "") == "")
-        jreason = (
-            F.when(blank, F.lit("empty_body"))
-            .when(~is_json_object(body), F.lit("unparsable_json"))
-            .when(~env, F.lit("missing_envelope"))
-        )
-        jv = j.select(
-            F.lit("json_captures").alias("table"), "source", "kind", "url",
-            jreason.alias("reason"), "capture_id",
+        jv = self.json_index.select(
+            F.lit("json_captures").alias("table"), "source", "kind", "url", "reason", "capture_id"
         )
-        d = self.distinct
         detail = F.col("kind") == "detail"
         missing_script = (
             (F.col("source").isin(*pg.JLR) & detail & ~F.col("jsonld_ok"))
@@ -191,7 +277,7 @@ class CaptureRun:
             .when(F.col("truncated"), F.lit("truncated_html"))
             .when(missing_script, F.lit("missing_script"))
         )
-        hv = d.select(
+        hv = self.distinct.select(
             F.lit("html_captures").alias("table"), "source", "kind", "url",
             hreason.alias("reason"), "capture_id",
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockfeed.functions import fields as fx
 from stockfeed.functions.json import is_json_object
-from stockfeed.schemas import AUDI_VEHICLE, CLASSIFICATIONS, MERCEDES_DETAIL, MERCEDES_PRODUCT
+from stockfeed.schemas import AUDI_VEHICLE, MERCEDES_DETAIL, MERCEDES_PRODUCT
 from stockfeed.sources.captures import kept_captures
 
 # Audi vehicle schema with the dealer coordinates kept as raw JSON values (variant), so the
@@ -43,9 +43,14 @@ def _kept(pages: DataFrame, json_captures: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- audi
 
 
-def audi_elements(json_captures: DataFrame) -> DataFrame:
-    """One row per vehicleBasic element of kept, parsable audi list pages: ``v`` plus keys."""
-    pages = _kept(_list_pages(json_captures, "audi"), json_captures)
+def audi_elements(json_captures: DataFrame, kept: bool = True) -> DataFrame:
+    """One row per vehicleBasic element of parsable audi list pages: ``v`` plus keys.
+
+    With ``kept`` only pages kept by the one-capture-per-URL rule are read.
+    """
+    pages = _list_pages(json_captures, "audi")
+    if kept:
+        pages = _kept(pages, json_captures)
     parsed = pages.select(
         "capture_id",
         "url",
@@ -71,7 +76,7 @@ def audi_reasons(v: Column) -> Column:
     return _reasons(*missing, (fx.bad_first_price(v["typedPrices"]), "bad_price"), (no_url, "picture_without_url"))
 
 
-def audi_records(json_captures: DataFrame, image_base: str | None = None) -> DataFrame:
+def audi_records(json_captures: DataFrame, image_base: str | None = None, kept: bool = True) -> DataFrame:
     """Every audi vehicle element as a listing record plus ``reasons`` (empty when mappable)."""
     base = image_base or fx.default_image_base("audi")
     v = F.col("v")
@@ -91,10 +96,11 @@ def audi_records(json_captures: DataFrame, image_base: str | None = None) -> Dat
         ),
         {"ignoreNullFields": "false"},
     )
-    recs = audi_elements(json_captures).select(
+    recs = audi_elements(json_captures, kept).select(
         F.lit("audi").alias("source"),
         "capture_id",
         "pos",
+        "page_url",
         "fetched_at",
         F.lit(None).cast("string").alias("seed_id"),
         audi_reasons(v).alias("reasons"),
@@ -132,9 +138,11 @@ def audi_records(json_captures: DataFrame, image_base: str | None = None) -> Dat
 # --------------------------------------------------------------------------- mercedes
 
 
-def mercedes_elements(json_captures: DataFrame) -> DataFrame:
-    """One row per products element of kept, parsable mercedes list pages."""
-    pages = _kept(_list_pages(json_captures, "mercedes"), json_captures)
+def mercedes_elements(json_captures: DataFrame, kept: bool = True) -> DataFrame:
+    """One row per products element of parsable mercedes list pages."""
+    pages = _list_pages(json_captures, "mercedes")
+    if kept:
+        pages = _kept(pages, json_captures)
     parsed = pages.select(
         "capture_id",
         "fetched_at",
@@ -156,7 +164,7 @@ def mercedes_reasons(v: Column) -> Column:
 
 
 def mercedes_records(json_captures: DataFrame, image_base: str | None = None,
-                     pdp_base: str = MERCEDES_PDP_BASE) -> DataFrame:
+                     pdp_base: str = MERCEDES_PDP_BASE, kept: bool = True) -> DataFrame:
     """Every mercedes product element as a partial listing plus ``reasons``."""
     base = image_base or fx.default_image_base("mercedes")
     v = F.col("v")
@@ -165,7 +173,7 @@ def mercedes_records(json_captures: DataFrame, image_base: str | None = None,
     image_urls = fx.head_images(
         F.filter(F.transform(v["images"], lambda i: i["url"]), lambda u: u.isNotNull())
     )
-    return mercedes_elements(json_captures).select(
+    return mercedes_elements(json_captures, kept).select(
         "capture_id",
         "pos",
         "fetched_at",
@@ -205,9 +213,12 @@ MERCEDES_LIST_COLUMNS = [
 ]
 
 
-def mercedes_list_map(json_captures: DataFrame, **kw) -> DataFrame:
-    """One partial listing per code: the latest list record (fetch time, capture id, position)."""
-    recs = mercedes_records(json_captures, **kw).filter(F.size("reasons") == 0)
+def mercedes_list_map(records: DataFrame) -> DataFrame:
+    """One partial listing per code: the latest list record (fetch time, capture id, position).
+
+    ``records`` are :func:`mercedes_records` rows; those with reasons are left out.
+    """
+    recs = records.filter(F.size("reasons") == 0)
     latest = recs.groupBy("vehicle_id").agg(
         F.max_by(F.struct(*MERCEDES_LIST_COLUMNS[1:], "capture_id", "pos", "fetched_at"),
                  F.struct("fetched_at", "capture_id", "pos")).alias("r")
@@ -220,48 +231,40 @@ def car_id_from_url(url: Column) -> Column:
     return F.when(url.contains("/products/"), F.regexp_extract(url, r"/products/([^?]*)", 1))
 
 
-def mercedes_detail_captures(json_captures: DataFrame) -> DataFrame:
-    """Mercedes detail responses with their car id and a strict parse flag."""
-    return json_captures.filter(
-        (F.col("source") == "mercedes") & (F.col("kind") == "detail")
-    ).select(
+def mercedes_detail_rows(json_captures: DataFrame) -> DataFrame:
+    """Every mercedes detail response parsed once: car id, strict parse flag, rego, comments."""
+    d = json_captures.filter((F.col("source") == "mercedes") & (F.col("kind") == "detail"))
+    ok = is_json_object(F.col("body"))
+    j = F.when(ok, F.from_json("body", MERCEDES_DETAIL))
+    return d.select(
         "capture_id",
         "url",
         "fetched_at",
-        "landed_at",
         car_id_from_url(F.col("url")).alias("car_id"),
-        is_json_object(F.col("body")).alias("parse_ok"),
-        F.col("body"),
+        ok.alias("parse_ok"),
+        fx.feature_value(F.get(j["classifications"], 0)["features"], "Registration Number").alias("rego"),
+        fx.feature_value(F.get(j["classifications"], 1)["features"], "Dealer comments").alias("comments"),
     )
 
 
-def mercedes_detail_map(json_captures: DataFrame) -> DataFrame:
+def first_details(detail_rows: DataFrame) -> DataFrame:
     """Registration and dealer comments of the first parsable detail per car id."""
-    d = mercedes_detail_captures(json_captures).filter("parse_ok")
-    d = d.select(
-        "car_id", "capture_id", "fetched_at", F.from_json("body", MERCEDES_DETAIL).alias("j")
-    ).select(
-        "car_id",
-        "capture_id",
-        "fetched_at",
-        fx.feature_value(F.get(F.col("j.classifications"), 0)["features"], "Registration Number").alias("rego"),
-        fx.feature_value(F.get(F.col("j.classifications"), 1)["features"], "Dealer comments").alias("comments"),
-    )
+    d = detail_rows.filter(F.col("parse_ok") & F.col("car_id").isNotNull())
     first = d.groupBy("car_id").agg(
         F.min_by(F.struct("rego", "comments", "fetched_at", "capture_id"),
                  F.struct("fetched_at", "capture_id")).alias("r")
     )
-    return first.select("car_id", "r.rego", "r.comments", "r.fetched_at", F.col("r.capture_id").alias("detail_capture_id"))
+    return first.select("car_id", "r.rego", "r.comments", "r.fetched_at",
+                        F.col("r.capture_id").alias("detail_capture_id"))
 
 
-def list_detail_join(json_captures: DataFrame, **kw) -> DataFrame:
+def list_detail_join(list_map: DataFrame, detail_rows: DataFrame) -> DataFrame:
     """Inner join of list records and first details on car id; only complete pairs remain."""
-    lst = mercedes_list_map(json_captures, **kw)
-    det = mercedes_detail_map(json_captures).select(
+    det = first_details(detail_rows).select(
         F.col("car_id").alias("vehicle_id"), "rego", "comments",
         F.col("fetched_at").alias("detail_fetched_at"),
     )
-    return lst.join(det, "vehicle_id", "inner")
+    return list_map.join(det, "vehicle_id", "inner")
 
 
 def mercedes_dealers(dealer_dim_last: DataFrame) -> DataFrame:
@@ -304,8 +307,3 @@ def enrich_with_dealers(listings: DataFrame, dealers: DataFrame) -> DataFrame:
         F.when(matched, F.coalesce(F.col("d_address"), built)).alias("Address"),
         matched.alias("matched"),
     ).drop("d_name", "d_fb_page_id", "d_latitude", "d_longitude", "d_address")
-
-
-def mercedes_listings(json_captures: DataFrame, dealer_dim_last: DataFrame, **kw) -> DataFrame:
-    """List x detail pairs enriched with dealer columns: the mercedes listing rows."""
-    return enrich_with_dealers(list_detail_join(json_captures, **kw), mercedes_dealers(dealer_dim_last))

@@ -48,18 +48,16 @@ def detail_links(list_facts: DataFrame) -> DataFrame:
 def next_page_links(list_facts: DataFrame) -> DataFrame:
     """Next-page links of list pages; a bmw or autosports page without one points to itself."""
     lists = list_facts.filter(F.col("kind") == "list")
-    nexts = rule_matches(F.col("matches"), "next_link")
+    nexts = F.transform(
+        rule_matches(F.col("matches"), "next_link"),
+        lambda m: F.struct(m["attr"].alias("attr"), m["pos"].alias("pos")),
+    )
+    none = F.array(F.struct(F.lit(None).cast("string").alias("attr"), F.lit(1).cast("int").alias("pos")))
     first_only = ~F.col("source").isin(*JLR)
     chosen = F.when(
-        first_only,
-        F.when(F.size(nexts) > 0, F.slice(nexts, 1, 1)).otherwise(
-            F.array(F.struct(F.lit(None).cast("string").alias("attr"), F.lit(1).alias("pos")))
-        ),
-    ).otherwise(F.transform(nexts, lambda m: F.struct(m["attr"].alias("attr"), m["pos"].alias("pos"))))
-    rows = lists.select(
-        "source", "url", "seed_id", "capture_id",
-        F.explode(F.transform(chosen, lambda m: F.struct(m["attr"].alias("attr"), m["pos"].alias("pos")))).alias("m"),
-    )
+        first_only, F.when(F.size(nexts) > 0, F.slice(nexts, 1, 1)).otherwise(none)
+    ).otherwise(nexts)
+    rows = lists.select("source", "url", "seed_id", "capture_id", F.explode(chosen).alias("m"))
     return rows.select(
         "source",
         F.col("url").alias("page_url"),
