@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,38 +126,46 @@ def frontier_step(kept_facts: DataFrame, html_captures: DataFrame, allowed_domai
 
 
 def crawl_to_fixpoint(kept_facts: DataFrame, seeds: DataFrame, allowed_domains: DataFrame,
-                      max_rounds: int = 1000) -> DataFrame:
+                      max_rounds: int = 1000, compact_every: int = 8) -> DataFrame:
     """Breadth-first crawl over captured pages from the seeds until a round reaches nothing new.
 
-    Each round is a join of the newly reached list pages with their on-site links and of
-    those links with captured pages, then an anti-join with what the seed already reached.
-    The reached set is checkpointed every round so lineage stays short.
+    The edge table (list page -> on-site link that has a capture, with the target's kind) is
+    built and checkpointed once. Each round then joins only the newly reached list pages with
+    it and anti-joins what each seed already reached. One checkpoint per round keeps lineage
+    short; the reached set is a union of those checkpoints, compacted every few rounds.
     """
-    pages = kept_facts.select("source", "url", "kind").cache()
-    edges = crawl_candidates(kept_facts, allowed_domains).select(
-        F.col("source"), F.col("page_url").alias("from_url"), "url"
-    ).distinct()
-    roots = seeds.select("source", F.col("seed_url").alias("url")).join(pages, ["source", "url"], "inner")
-    reached = roots.select("source", F.col("url").alias("seed_url"), "url", "kind", F.lit(0).alias("depth"))
-    reached = cut_lineage(reached)
-    frontier = reached
+    pages = kept_facts.select("source", "url", "kind")
+    edges = cut_lineage(
+        crawl_candidates(kept_facts, allowed_domains)
+        .select("source", F.col("page_url").alias("from_url"), "url")
+        .distinct()
+        .join(pages, ["source", "url"], "inner")
+        .select("source", "from_url", "url", "kind")
+    )
+    roots = seeds.select("source", F.col("seed_url").alias("url")).distinct().join(
+        pages, ["source", "url"], "inner"
+    )
+    frontier = cut_lineage(
+        roots.select("source", F.col("url").alias("seed_url"), "url", "kind", F.lit(0).alias("depth"))
+    )
+    parts = [frontier]
     depth = 0
     while depth < max_rounds:
         depth += 1
-        step = (
+        reached = reduce(DataFrame.unionByName, parts)
+        step = cut_lineage(
             frontier.filter(F.col("kind") == "list")
             .select("source", "seed_url", F.col("url").alias("from_url"))
             .join(edges, ["source", "from_url"], "inner")
-            .select("source", "seed_url", "url")
+            .select("source", "seed_url", "url", "kind")
             .distinct()
-            .join(pages, ["source", "url"], "inner")
             .join(reached.select("seed_url", "url"), ["seed_url", "url"], "left_anti")
             .select("source", "seed_url", "url", "kind", F.lit(depth).alias("depth"))
         )
-        step = cut_lineage(step)
         if step.isEmpty():
             break
-        reached = cut_lineage(reached.unionByName(step))
+        parts.append(step)
+        if len(parts) >= compact_every:
+            parts = [cut_lineage(reduce(DataFrame.unionByName, parts))]
         frontier = step
-    pages.unpersist()
-    return reached
+    return reduce(DataFrame.unionByName, parts)
