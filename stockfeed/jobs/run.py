@@ -150,7 +150,11 @@ class CaptureRun:
 
     @cached_property
     def kept(self) -> DataFrame:
-        """Page facts of the captures kept by the one-capture-per-URL rule."""
+        """Page facts of the captures kept by the one-capture-per-URL rule.
+
+        Branches of one query share this shuffle (Spark reuses the identical exchange); jobs
+        with several actions call :meth:`materialize` to parse once across them.
+        """
         return pg.kept_pages(self.facts)
 
     @cached_property
@@ -277,7 +281,8 @@ class CaptureRun:
             .when(F.col("truncated"), F.lit("truncated_html"))
             .when(missing_script, F.lit("missing_script"))
         )
-        hv = self.distinct.select(
+        checks = pg.distinct_pages(pg.page_checks(self._html)) if self._html is not None else self.distinct
+        hv = checks.select(
             F.lit("html_captures").alias("table"), "source", "kind", "url",
             hreason.alias("reason"), "capture_id",
         )

@@ -56,6 +56,24 @@ PAGE_RULES: list[Rule] = [
 FACT_KEYS = ("capture_id", "source", "kind", "url", "seed_id", "fetched_at", "landed_at")
 
 
+def page_checks(html_captures: DataFrame) -> DataFrame:
+    """One row per captured page row: keys and the readability checks, from regexes only.
+
+    The same flags as :func:`page_facts` without running the element parser, for
+    validation and reports that never look at elements.
+    """
+    scripts = markup.script_texts(F.col("html"))
+    payload = markup.datalayer_payload(F.get(scripts, 1))
+    return html_captures.select(
+        *FACT_KEYS,
+        (~F.lower(F.col("html")).contains("</html>")).alias("truncated"),
+        (F.col("html").isNull() | (F.regexp_replace(F.col("html"), r"\s+", "") == "")).alias("empty"),
+        is_json_object(markup.jsonld_block(F.col("html"))).alias("jsonld_ok"),
+        is_json_object(payload).alias("datalayer_ok"),
+        is_json_object(F.trim(F.get(scripts, 6))).alias("dealer_ok"),
+    )
+
+
 def page_facts(html_captures: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """One slim row per captured page row (copies included): keys, script values, matches."""
     scripts = markup.script_texts(F.col("html"))

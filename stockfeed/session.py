@@ -29,10 +29,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/stockfeed/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder; survives the loss of executors."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work folder and read it back.
+
+    The written table survives the loss of executors and ends the lineage. Unlike an RDD
+    checkpoint of an uncached frame, the plan is computed a single time.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
