@@ -643,6 +643,31 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """source, column, rows, missing, blank: how often each feed column is empty per source.
+
+    Over the rows the feeds export. ``missing`` counts NULL cells, ``blank`` cells that are
+    empty or only white space; both are written as empty text, so together they are the
+    share of the column a feed consumer does not get. One aggregation per source with
+    map-side partial counts, then the small result is turned into one row per column.
+    White space here is ASCII: space, tab, line breaks, vertical tab and form feed.
+    """
+    feed = CaptureRun(spark, data_dir).feed_listings()
+    aggs = [F.count("*").alias("rows")]
+    for i, c in enumerate(FEED_COLUMNS):
+        v = F.col(c).cast("string")
+        aggs.append(F.count_if(v.isNull()).alias(f"missing_{i}"))
+        aggs.append(F.count_if(v.rlike(r"^[ \t\n\x0B\f\r]*$")).alias(f"blank_{i}"))
+    per_source = feed.groupBy("source").agg(*aggs)
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"missing_{i}").alias("missing"), F.col(f"blank_{i}").alias("blank"))
+        for i, c in enumerate(FEED_COLUMNS)
+    ])
+    return per_source.select("source", "rows", F.inline(cells)).select(
+        "source", "column", "rows", "missing", "blank"
+    )
+
+
 def seed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, seed_url, dealer_name, list_pages, detail_pages, listings per seed."""
     r = CaptureRun(spark, data_dir)

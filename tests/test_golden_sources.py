@@ -176,3 +176,22 @@ def _out(spark):
     from stockfeed.session import run_dir
 
     return run_dir(spark, "golden")
+
+
+def test_feed_field_completeness_counts_like_a_scan(spark, data_root):
+    import os as _os
+
+    from stockfeed.jobs.run import CaptureRun
+    from stockfeed.schemas import FEED_COLUMNS
+
+    data_dir = _os.path.join(data_root, "sf0.001")
+    got = {(r["source"], r["column"]): (r["rows"], r["missing"], r["blank"])
+           for r in q.feed_field_completeness(spark, data_dir).collect()}
+    want: dict = {}
+    for r in CaptureRun(spark, data_dir).feed_listings().collect():
+        for c in FEED_COLUMNS:
+            v = r[c]
+            rows, missing, blank = want.get((r["source"], c), (0, 0, 0))
+            want[(r["source"], c)] = (rows + 1, missing + (v is None), blank + (v is not None and v.strip(" \t\n\x0b\f\r") == ""))
+    assert got == want
+    assert len({s for s, _ in got}) >= 4
