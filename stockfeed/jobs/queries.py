@@ -611,32 +611,59 @@ def image_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """source, records, fed, quarantined, unmatched, unlinked, balanced."""
+    """source, records, fed, quarantined, unmatched, unlinked, balanced.
+
+    Every count comes from one pass per source family instead of one query per figure: the
+    HTML detail records of all four sources are mapped once, flagged as linked or not by a
+    single join with the crawl's detail links, and counted with conditional aggregates; audi
+    and mercedes records are counted the same way. All aggregates combine map-side, so only
+    one small row per source crosses each shuffle.
+    """
     r = CaptureRun(spark, data_dir)
-    rows = []
-    audi_el = r.audi_records.groupBy().count().select(F.lit("audi").alias("source"), F.col("count").alias("records"))
-    merc_el = r.mercedes_records.groupBy().count().select(F.lit("mercedes").alias("source"), F.col("count").alias("records"))
-    rows += [audi_el, merc_el]
-    for s in HTML_SOURCES:
-        rows.append(r.listings(s).groupBy().count().select(F.lit(s).alias("source"), F.col("count").alias("records")))
-    records = _union_all(rows)
-    fed = r.feed_listings().groupBy("source").agg(F.count("*").alias("fed"))
-    q = r.quarantine_all().filter(F.col("level") == "record").groupBy("source").agg(F.count("*").alias("quarantined"))
-    detail_ids = r.mercedes_first_details.select(F.col("car_id").alias("vehicle_id"))
-    unmatched = r.mercedes_records.filter(F.size("reasons") == 0).join(detail_ids, "vehicle_id", "left_anti").groupBy().count().select(
-        F.lit("mercedes").alias("source"), F.col("count").alias("unmatched"))
-    unlinked_parts = []
-    for s in HTML_SOURCES:
-        allp = r.detail_map(s)
-        unlinked_parts.append(allp.join(r.linked(allp).select("capture_id"), "capture_id", "left_anti").groupBy().count().select(
-            F.lit(s).alias("source"), F.col("count").alias("unlinked")))
-    unlinked = _union_all(unlinked_parts)
-    out = (records.join(fed, "source", "left").join(q, "source", "left").join(unmatched, "source", "left")
-           .join(unlinked, "source", "left"))
+    reasons = F.size("reasons") > 0
+    no_dealer = F.col("dealer_name").isNull()
+    zero = F.lit(0).cast("bigint")
+
+    audi = r.audi_records.groupBy().agg(
+        F.count("*").alias("records"),
+        F.count_if(~reasons & ~no_dealer).alias("fed"),
+        F.count_if(reasons | no_dealer).alias("quarantined"),
+    ).select(F.lit("audi").alias("source"), "records", "fed", "quarantined",
+             zero.alias("unmatched"), zero.alias("unlinked"))
+
+    detail_ids = r.mercedes_first_details.select(F.col("car_id").alias("vehicle_id"), F.lit(True).alias("_has_detail"))
+    merc_records = r.mercedes_records.join(detail_ids, "vehicle_id", "left").groupBy().agg(
+        F.count("*").alias("records"),
+        F.count_if(reasons).alias("quarantined"),
+        F.count_if(~reasons & F.col("_has_detail").isNull()).alias("unmatched"),
+    ).select(F.lit("mercedes").alias("source"), "records", zero.alias("fed"), "quarantined", "unmatched",
+             zero.alias("unlinked"))
+    merc_listings = r.listings("mercedes").groupBy().agg(
+        F.count_if(~no_dealer).alias("fed"), F.count_if(no_dealer).alias("quarantined"),
+    ).select(F.lit("mercedes").alias("source"), zero.alias("records"), "fed", "quarantined",
+             zero.alias("unmatched"), zero.alias("unlinked"))
+
+    links = r.detail_links.select("source", "seed_id", F.col("link").alias("url"), F.lit(True).alias("_linked")).distinct()
+    pages = _union_all([r.detail_map(s).select("source", "seed_id", "url", "capture_id", "dealer_name")
+                        for s in HTML_SOURCES])
+    linked = F.col("_linked").isNotNull()
+    html = pages.join(links, ["source", "seed_id", "url"], "left").groupBy("source").agg(
+        F.count_if(linked).alias("records"),
+        F.count_if(linked & ~no_dealer).alias("fed"),
+        F.count_distinct(F.when(linked & no_dealer, F.col("capture_id"))).alias("quarantined"),
+        zero.alias("unmatched"),
+        F.count_if(~linked).alias("unlinked"),
+    )
+
+    counts = _union_all([audi, merc_records, merc_listings, html]).groupBy("source").agg(
+        *[F.sum(n).alias(n) for n in ("records", "fed", "quarantined", "unmatched", "unlinked")]
+    )
+    names = spark.range(1).select(F.explode(F.array(*[F.lit(s) for s in SOURCES])).alias("source"))
+
     def c(n):
         return F.coalesce(F.col(n), F.lit(0)).cast("bigint")
 
-    return out.select(
+    return names.join(counts, "source", "left").select(
         "source", c("records").alias("records"), c("fed").alias("fed"), c("quarantined").alias("quarantined"),
         c("unmatched").alias("unmatched"), c("unlinked").alias("unlinked"),
         (c("records") == c("fed") + c("quarantined") + c("unmatched")).alias("balanced"),
