@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -126,13 +127,12 @@ def frontier_step(kept_facts: DataFrame, html_captures: DataFrame, allowed_domai
 
 
 def crawl_to_fixpoint(kept_facts: DataFrame, seeds: DataFrame, allowed_domains: DataFrame,
-                      max_rounds: int = 1000, compact_every: int = 8) -> DataFrame:
+                      method: str = "auto") -> DataFrame:
     """Breadth-first crawl over captured pages from the seeds until a round reaches nothing new.
 
     The edge table (list page -> on-site link that has a capture, with the target's kind) is
-    built and checkpointed once. Each round then joins only the newly reached list pages with
-    it and anti-joins what each seed already reached. One checkpoint per round keeps lineage
-    short; the reached set is a union of those checkpoints, compacted every few rounds.
+    built and written once; :func:`crawl_depths` then gives every (seed, page) its smallest
+    depth.
     """
     pages = kept_facts.select("source", "url", "kind")
     edges = cut_lineage(
@@ -140,14 +140,131 @@ def crawl_to_fixpoint(kept_facts: DataFrame, seeds: DataFrame, allowed_domains:
         .select("source", F.col("page_url").alias("from_url"), "url")
         .distinct()
         .join(pages, ["source", "url"], "inner")
-        .select("source", "from_url", "url", "kind")
+        .select("source", "from_url", "url", "kind"),
+        "crawl-edges",
     )
     roots = seeds.select("source", F.col("seed_url").alias("url")).distinct().join(
         pages, ["source", "url"], "inner"
+    ).select("source", F.col("url").alias("seed_url"), "url", "kind")
+    return crawl_depths(edges, roots, method)
+
+
+def crawl_depths(edges: DataFrame, roots: DataFrame, method: str = "auto") -> DataFrame:
+    """Smallest hop count from each root to every page it reaches: source, seed_url, url, kind, depth.
+
+    ``edges`` (source, from_url, url, kind) lead from list pages to captured pages of ``kind``;
+    ``roots`` (source, seed_url, url, kind) are the captured seed pages, depth 0. Only list pages
+    are followed. Two exact strategies:
+
+    * ``jump``: when every list page is linked from at most one other list page (pagination
+      chains and trees, the usual shape), the path back from a page is unique, so its depth is
+      found by pointer jumping in O(log n) rounds however long the chains grow.
+    * ``rounds``: plain breadth-first rounds, one per hop, for any graph.
+
+    ``auto`` checks the in-degree of the list graph (one aggregation over the edge table) and
+    picks ``jump`` when it holds.
+    """
+    if method == "auto":
+        method = "jump" if _is_list_forest(edges) else "rounds"
+    if method == "jump":
+        return _depths_by_jumping(edges, roots)
+    return _depths_by_rounds(edges, roots)
+
+
+def _list_parents(edges: DataFrame) -> DataFrame:
+    """List-to-list edges without self-loops, as (source, url, anc = linking page)."""
+    return edges.filter((F.col("kind") == "list") & (F.col("from_url") != F.col("url"))).select(
+        "source", "url", F.col("from_url").alias("anc")
+    )
+
+
+def _is_list_forest(edges: DataFrame) -> bool:
+    """True when no list page is linked from two different list pages."""
+    parents = _list_parents(edges).distinct()
+    return parents.groupBy("source", "url").count().filter(F.col("count") > 1).isEmpty()
+
+
+def _depths_by_jumping(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """Depths on a list forest by pointer jumping.
+
+    Every list page with a parent starts with ``anc`` = its parent and ``dist`` = 1. A page is
+    *final* once ``anc`` is a root or a page without a parent. Each round, every open page
+    jumps to its ancestor's ancestor and adds its distance, so after k rounds a pointer has
+    covered 2^k links or stopped; ceil(log2(n + 1)) + 1 rounds reach every end. Pages whose
+    path ends in a root are reached from that root's seed at ``dist``; roots linked from
+    further roots (a small table, at most one row per seed) carry their own upstream roots
+    along. Detail pages are leaves: their depth is one more than the nearest reached list
+    page that links them, taken in one join and one aggregation.
+    """
+    parents = _list_parents(edges).distinct()
+    root_urls = roots.select("source", F.col("url").alias("anc"), F.lit(True).alias("_root")).distinct()
+    has_parent = parents.select("source", F.col("url").alias("anc"), F.lit(True).alias("_hp")).distinct()
+    state = cut_lineage(
+        parents.join(root_urls, ["source", "anc"], "left").join(has_parent, ["source", "anc"], "left").select(
+            "source", "url", "anc", F.lit(1).alias("dist"),
+            (F.col("_root").isNotNull() | F.col("_hp").isNull()).alias("final"),
+        ),
+        "crawl-jump",
     )
-    frontier = cut_lineage(
-        roots.select("source", F.col("url").alias("seed_url"), "url", "kind", F.lit(0).alias("depth"))
+    n = state.count()
+    for _ in range(max(1, math.ceil(math.log2(n + 1)) + 1)):
+        if state.filter(~F.col("final")).isEmpty():
+            break
+        ancestor = state.select(
+            "source", F.col("url").alias("anc"), F.col("anc").alias("_anc"),
+            F.col("dist").alias("_dist"), F.col("final").alias("_final"),
+        )
+        jumped = state.filter(~F.col("final")).join(ancestor, ["source", "anc"], "left").select(
+            "source", "url",
+            F.coalesce(F.col("_anc"), F.col("anc")).alias("anc"),
+            (F.col("dist") + F.coalesce(F.col("_dist"), F.lit(0))).alias("dist"),
+            F.coalesce(F.col("_final"), F.lit(True)).alias("final"),
+        )
+        state = cut_lineage(state.filter(F.col("final")).unionByName(jumped), "crawl-jump")
+
+    # nearest root above each list page, then the roots above that root
+    near = state.filter(F.col("final")).join(root_urls, ["source", "anc"], "inner").select(
+        "source", "url", F.col("anc").alias("seed_url"), F.col("dist").alias("depth")
     )
+    root_up = near.join(root_urls.select("source", F.col("anc").alias("url")), ["source", "url"], "inner").filter(
+        F.col("url") != F.col("seed_url")
+    ).select("source", F.col("url").alias("root"), F.col("seed_url").alias("up"), F.col("depth").alias("d"))
+    closure = cut_lineage(root_up, "crawl-roots")
+    step = closure
+    while not step.isEmpty():
+        step = cut_lineage(
+            step.join(root_up.select("source", F.col("root").alias("up"), F.col("up").alias("_up"),
+                                     F.col("d").alias("_d")), ["source", "up"], "inner")
+            .select("source", "root", F.col("_up").alias("up"), (F.col("d") + F.col("_d")).alias("d"))
+            .filter(F.col("root") != F.col("up"))
+            .join(closure, ["source", "root", "up"], "left_anti"),
+            "crawl-roots",
+        )
+        closure = cut_lineage(closure.unionByName(step), "crawl-roots")
+    via_upper = near.join(
+        closure.select("source", F.col("root").alias("seed_url"), "up", "d"), ["source", "seed_url"], "inner"
+    ).select("source", F.col("up").alias("seed_url"), "url", (F.col("depth") + F.col("d")).alias("depth"))
+
+    lists = near.unionByName(via_upper).select("source", "seed_url", "url", F.lit("list").alias("kind"), "depth")
+    reached_lists = lists.unionByName(roots.filter(F.col("kind") == "list").select(
+        "source", "seed_url", "url", "kind", F.lit(0).alias("depth")))
+    details = reached_lists.select("source", "seed_url", F.col("url").alias("from_url"), "depth").join(
+        edges.filter(F.col("kind") == "detail"), ["source", "from_url"], "inner"
+    ).select("source", "seed_url", "url", "kind", (F.col("depth") + 1).alias("depth"))
+    everything = roots.select("source", "seed_url", "url", "kind", F.lit(0).alias("depth")).unionByName(
+        lists).unionByName(details)
+    return everything.groupBy("source", "seed_url", "url", "kind").agg(
+        F.min("depth").cast("int").alias("depth")
+    )
+
+
+def _depths_by_rounds(edges: DataFrame, roots: DataFrame, max_rounds: int = 1000,
+                      compact_every: int = 8) -> DataFrame:
+    """Breadth-first rounds: each joins only the newly reached list pages with the edge table
+    and anti-joins what each seed already reached. One written table per round keeps lineage
+    short; the reached set is a union of those tables, compacted every few rounds.
+    """
+    frontier = cut_lineage(roots.select("source", "seed_url", "url", "kind", F.lit(0).alias("depth")))
     parts = [frontier]
     depth = 0
     while depth < max_rounds:
