@@ -246,8 +246,8 @@ def seed_page_join(spark: SparkSession, data_dir: str) -> DataFrame:
 # ====================================================================== page extraction
 
 
-def _distinct_of(spark, data_dir, sources=None, kinds=None) -> DataFrame:
-    d = CaptureRun(spark, data_dir).distinct
+def _distinct_of(spark, data_dir, sources=None, kinds=None, all_rules=False) -> DataFrame:
+    d = CaptureRun(spark, data_dir, all_rules=all_rules).distinct
     if sources:
         d = d.filter(F.col("source").isin(*sources))
     if kinds:
@@ -257,7 +257,7 @@ def _distinct_of(spark, data_dir, sources=None, kinds=None) -> DataFrame:
 
 def element_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per element-rule match: capture_id, source, rule, pos, eid, parent, attr, text, texts."""
-    d = _distinct_of(spark, data_dir)
+    d = _distinct_of(spark, data_dir, all_rules=True)
     return d.select("capture_id", "source", F.explode("matches").alias("m")).select(
         "capture_id", "source", "m.rule", "m.pos", "m.eid", "m.parent", "m.attr", "m.text", "m.texts"
     )
@@ -265,17 +265,17 @@ def element_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_hrefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """href, capture_id, pos of every href attribute in document order."""
-    return lk.all_hrefs(_distinct_of(spark, data_dir)).select("href", "capture_id", "pos")
+    return lk.all_hrefs(_distinct_of(spark, data_dir, all_rules=True)).select("href", "capture_id", "pos")
 
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """base, href, link, capture_id, pos: every href resolved against its page URL."""
-    return lk.resolve_links(_distinct_of(spark, data_dir)).select("base", "href", "link", "capture_id", "pos")
+    return lk.resolve_links(_distinct_of(spark, data_dir, all_rules=True)).select("base", "href", "link", "capture_id", "pos")
 
 
 def offsite_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, link, host, capture_id, pos of links on an allowed domain of the page's source."""
-    r = CaptureRun(spark, data_dir)
+    r = CaptureRun(spark, data_dir, all_rules=True)
     return lk.offsite_filter(lk.resolve_links(r.distinct), r.domains)
 
 

@@ -79,9 +79,12 @@ def parse_json_captures(json_captures: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def parse_html_captures(html_captures: DataFrame) -> dict[str, DataFrame]:
-    """Parsed layer of HTML captures: one slim page-facts row per captured row."""
-    return {"facts": pg.page_facts(html_captures)}
+def parse_html_captures(html_captures: DataFrame, rules=None) -> dict[str, DataFrame]:
+    """Parsed layer of HTML captures: one slim page-facts row per captured row.
+
+    ``rules`` default to the feed rules; the element and link reports ask for all rules.
+    """
+    return {"facts": pg.page_facts(html_captures, rules)}
 
 
 class CaptureRun:
@@ -89,8 +92,10 @@ class CaptureRun:
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, *,
                  parsed: dict[str, DataFrame] | None = None,
-                 dealer_rows: DataFrame | None = None, domains: DataFrame | None = None):
+                 dealer_rows: DataFrame | None = None, domains: DataFrame | None = None,
+                 all_rules: bool = False):
         self.spark = spark
+        self.page_rules = pg.PAGE_RULES if all_rules else None
         self.data_dir = data_dir
         self._parsed = dict(parsed or {})
         self._json = None if parsed is not None else read_json_captures(spark, data_dir)
@@ -101,7 +106,7 @@ class CaptureRun:
     def _part(self, name: str) -> DataFrame:
         if name not in self._parsed:
             if name == "facts":
-                self._parsed.update(parse_html_captures(self._html))
+                self._parsed.update(parse_html_captures(self._html, self.page_rules))
             else:
                 self._parsed.update(parse_json_captures(self._json))
         return self._parsed[name]

@@ -53,6 +53,10 @@ PAGE_RULES: list[Rule] = [
     Rule("full_price", (Step("h4", cls="fullPrice"),), own_texts=True, sources=("autosports",), kinds=DETAIL),
 ]
 
+# The rules the feeds need: all but the every-href rule, whose matches (most of all matches on
+# a page) only the element and link reports read.
+FEED_RULES: list[Rule] = [r for r in PAGE_RULES if r.name != "href"]
+
 FACT_KEYS = ("capture_id", "source", "kind", "url", "seed_id", "fetched_at", "landed_at")
 
 
@@ -75,7 +79,10 @@ def page_checks(html_captures: DataFrame) -> DataFrame:
 
 
 def page_facts(html_captures: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """One slim row per captured page row (copies included): keys, script values, matches."""
+    """One slim row per captured page row (copies included): keys, script values, matches.
+
+    ``rules`` defaults to :data:`FEED_RULES`; pass :data:`PAGE_RULES` for every href as well.
+    """
     scripts = markup.script_texts(F.col("html"))
     pre = html_captures.select(
         *FACT_KEYS,
@@ -89,7 +96,7 @@ def page_facts(html_captures: DataFrame, rules: list[Rule] | None = None) -> Dat
         markup.rego(scripts).alias("rego"),
     )
     keep = FACT_KEYS + ("truncated", "empty", "jsonld", "script2", "script7", "odometer", "rego")
-    facts = extract_elements(pre, PAGE_RULES if rules is None else rules, keep=keep)
+    facts = extract_elements(pre, FEED_RULES if rules is None else rules, keep=keep)
     payload = markup.datalayer_payload(F.col("script2"))
     dealer_text = F.trim(F.col("script7"))
     return facts.select(
