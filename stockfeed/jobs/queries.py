@@ -670,6 +670,44 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """source, vehicle_id, dealers, observations, first_price, last_price, min_price, max_price,
+    distinct_prices, change, dropped.
+
+    Prices of each audi and mercedes vehicle over every list record that carried it: refetched
+    list URLs and products repeated on other pages included (the feed keeps only one capture per
+    URL, this report keeps them all). Vehicles observed with a readable price at least twice
+    are reported; first and last follow fetch time, then capture id and position. A NULL
+    vehicle id forms its own group. Every figure is a partial aggregate (map-side combined),
+    so a default id shared by many records never gathers its rows in one task; the price
+    sequence itself is summarised, not collected.
+    """
+    r = CaptureRun(spark, data_dir)
+    cols = ["vehicle_id", "dealer_name", "price", "fetched_at", "capture_id", "pos"]
+    audi = r.audi_parsed.select(F.lit("audi").alias("source"), *cols)
+    merc = r.mercedes_parsed.withColumn("dealer_name", F.col("pos_name")).select(
+        F.lit("mercedes").alias("source"), *cols
+    )
+    obs = audi.unionByName(merc).withColumn("amount", fx.typed_price(F.col("price"))).filter(
+        F.col("amount").isNotNull()
+    )
+    order = F.struct("fetched_at", "capture_id", "pos")
+    g = obs.groupBy("source", "vehicle_id").agg(
+        F.array_sort(F.collect_set("dealer_name")).alias("dealers"),
+        F.count("*").alias("observations"),
+        F.min_by("amount", order).alias("first_price"),
+        F.max_by("amount", order).alias("last_price"),
+        F.min("amount").alias("min_price"),
+        F.max("amount").alias("max_price"),
+        F.count_distinct("amount").alias("distinct_prices"),
+    )
+    return g.filter(F.col("observations") > 1).select(
+        "source", "vehicle_id", "dealers", "observations", "first_price", "last_price", "min_price",
+        "max_price", "distinct_prices", (F.col("last_price") - F.col("first_price")).alias("change"),
+        (F.col("last_price") < F.col("first_price")).alias("dropped"),
+    )
+
+
 def feed_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, column, rows, missing, blank: how often each feed column is empty per source.
 
