@@ -708,6 +708,37 @@ def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dealer_stock_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """source, dealer_name, day, vehicles, records.
+
+    Stock seen per dealer per UTC day of fetch, over every capture rather than only the first
+    capture of each URL, so refetched list and detail pages show the stock of the day they were
+    fetched: ``vehicles`` counts distinct vehicle ids, ``records`` the mappable records that
+    carried them. Audi and mercedes records come from their list pages (the display name as
+    the dealer), HTML sources from their detail pages with the dealer of the page's seed or
+    embedded dealer script. Records without a dealer name are left out. The day is the UTC
+    date whatever the session time zone. The distinct count first combines (dealer, day,
+    vehicle) map-side, so a dealer holding a large share of rows is reduced before it meets
+    in one task.
+    """
+    r = CaptureRun(spark, data_dir)
+    cols = ["vehicle_id", "dealer_name", "fetched_at"]
+    ok = F.size("reasons") == 0
+    parts = [
+        r.audi_parsed.filter(ok).select(F.lit("audi").alias("source"), *cols),
+        r.mercedes_parsed.filter(ok).withColumn("dealer_name", F.col("pos_name")).select(
+            F.lit("mercedes").alias("source"), *cols
+        ),
+    ]
+    parts += [r.detail_map(s, r.distinct).select("source", *cols) for s in HTML_SOURCES]
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    day = F.to_date(F.to_utc_timestamp(F.col("fetched_at"), tz))
+    seen = _union_all(parts).filter(F.col("dealer_name").isNotNull()).withColumn("day", day)
+    return seen.groupBy("source", "dealer_name", "day").agg(
+        F.count_distinct("vehicle_id").alias("vehicles"), F.count("*").alias("records")
+    )
+
+
 def feed_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, column, rows, missing, blank: how often each feed column is empty per source.
 

@@ -220,9 +220,10 @@ class CaptureRun:
         return js.enrich_with_dealers(self.mercedes_joined, js.mercedes_dealers(self.dealers_last))
 
     # ------------------------------------------------------------------ HTML records
-    def detail_map(self, source: str) -> DataFrame:
-        """Listing records of a source's kept detail pages (HTML sources)."""
-        kept = self.kept.filter(F.col("source") == source)
+    def detail_map(self, source: str, pages: DataFrame | None = None) -> DataFrame:
+        """Listing records of a source's detail pages (HTML sources): the kept pages, or the
+        given page facts (for example every distinct capture)."""
+        kept = (self.kept if pages is None else pages).filter(F.col("source") == source)
         if source in pg.JLR:
             return hs.jlr_records(kept, self.seed_plan)
         if source == "bmw":
