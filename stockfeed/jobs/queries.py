@@ -4,7 +4,7 @@ DataFrame with the columns its docstring names. Jobs that write outputs take ``o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockfeed.functions import fields as fx
@@ -739,6 +739,52 @@ def dealer_stock_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+DAY_MICROS = 86_400_000_000
+
+
+def landing_delay_bucket(micros: Column) -> Column:
+    """Whole days between fetch and landing, as a label: under 1 day, 1 to 2 days, ..."""
+    days = F.floor(micros / F.lit(DAY_MICROS))
+    return (
+        F.when(days < 1, F.lit("under 1 day"))
+        .when(days < 3, F.concat(days.cast("string"), F.lit(" to "), (days + 1).cast("string"), F.lit(" days")))
+        .otherwise(F.lit("3 days or more"))
+    )
+
+
+def late_landing_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """source, delay, feed_rows, max_delay_hours.
+
+    How much of the feed depends on captures that landed late. A feed row's delay is the
+    largest landing delay (landed_at - fetched_at) among the captures its content came from:
+    the audi list page, the mercedes list page and the first detail response of the product,
+    or the HTML detail page. Rows are counted per source and delay bucket; the rows beyond
+    "under 1 day" are those a stream that gives up on data more than a day late would miss.
+    The capture index is joined by capture id (a shuffle on both sides, both grow with the
+    captures); nothing is broadcast.
+    """
+    r = CaptureRun(spark, data_dir)
+    lag = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
+    json_lag = r.json_index.select("capture_id", lag.alias("lag"))
+    html_lag = r.html.select("capture_id", lag.alias("lag")).dropDuplicates(["capture_id"])
+    feed = r.feed_listings().select("source", "capture_id", "vehicle_id")
+
+    audi = feed.filter(F.col("source") == "audi").join(json_lag, "capture_id")
+    detail_lag = r.mercedes_first_details.select(
+        F.col("car_id").alias("vehicle_id"), F.col("detail_capture_id").alias("capture_id")
+    ).join(json_lag, "capture_id").select("vehicle_id", F.col("lag").alias("detail_lag"))
+    mercedes = feed.filter(F.col("source") == "mercedes").join(json_lag, "capture_id").join(
+        detail_lag, "vehicle_id"
+    ).select("source", "capture_id", "vehicle_id", F.greatest("lag", "detail_lag").alias("lag"))
+    html = feed.filter(F.col("source").isin(*HTML_SOURCES)).join(html_lag, "capture_id")
+
+    rows = _union_all([d.select("source", "lag") for d in (audi, mercedes, html)])
+    return rows.groupBy("source", landing_delay_bucket(F.col("lag")).alias("delay")).agg(
+        F.count("*").alias("feed_rows"),
+        F.round(F.max("lag") / F.lit(3_600_000_000), 1).alias("max_delay_hours"),
+    )
+
+
 def feed_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, column, rows, missing, blank: how often each feed column is empty per source.
 
