@@ -130,8 +130,12 @@ def _pieces(placed: DataFrame, sources: DataFrame, block_words: int, shard_slots
         .withColumn("before", F.sum("slots").over(Window.orderBy("rank")) - F.col("slots"))
         .withColumn("all_slots", F.sum("slots").over(Window.partitionBy()))
         .filter("slots > 0")
-        .withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(_SLOTS_A_ROW).cast("long"))))
-        .repartition("rank", "from")
+    )
+    # a row here stands for very many slots, so the number of tasks follows the slots
+    tasks = 1 + (drawn.agg(F.max("all_slots")).first()[0] or 0) // _SLOTS_A_ROW
+    drawn = (
+        drawn.withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(_SLOTS_A_ROW).cast("long"))))
+        .repartition(tasks, "rank", "from")
         .withColumn("k", F.explode(F.sequence("from", F.least(F.col("from") + _SLOTS_A_ROW, "slots") - 1)))
         .withColumns({"turn": F.floor(F.col("k") / F.col("blocks")), "i": F.col("k") % F.col("blocks")})
     )
@@ -142,6 +146,7 @@ def _pieces(placed: DataFrame, sources: DataFrame, block_words: int, shard_slots
     drawn = drawn.select(
         "rank", "turn", F.coalesce(chosen, "i").alias("block"), F.least(left, words).alias("taken"), place.alias("place")
     )
+    drawn = cut_lineage(drawn, "slots")  # the join goes by the size of all slots, not of the sources
     end = F.col("start") + F.col("size")
     cut = (
         placed.filter("size > 0")
@@ -194,11 +199,11 @@ def mixed_documents(
         F.struct(F.col(id_col).alias("id"), count.alias("size")).eqNullSafe(F.col("_key")),
     ).select(*(docs[c] for c in docs.columns), F.col("_key.size").alias("_size"), F.explode("turns").alias("_turn"))
     tokens = F.regexp_extract_all(F.col(text_col), F.lit(f"({WORD}[\\x20\\x09-\\x0D]*)"), F.lit(1))
-    part = F.array_join(
-        F.transform(
-            "_turn.spans", lambda s: F.array_join(F.slice(tokens, (s.first + 1).cast("int"), (s.last - s.first + 1).cast("int")), "")
-        ),
-        "",
-    )
+
+    def joined(words: Column) -> Column:
+        return F.flatten(F.transform("_turn.spans", lambda s: F.slice(words, (s.first + 1).cast("int"), (s.last - s.first + 1).cast("int"))))
+
+    # the outer array has one element, which splits the text once for all its pieces
+    part = F.array_join(F.flatten(F.transform(F.array(tokens), joined)), "")
     text = F.when(F.col("_turn.taken") == F.col("_size"), F.col(text_col)).otherwise(part)
     return taken.withColumn(text_col, text).drop("_size", "_turn")
