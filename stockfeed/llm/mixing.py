@@ -154,7 +154,7 @@ def _pieces(placed: DataFrame, sources: DataFrame, block_words: int, shard_slots
     )
     begins = F.col("block") * words
     return (
-        cut.join(drawn, ["rank", "block"])
+        cut.hint("merge").join(drawn, ["rank", "block"])
         .select(
             "rank",
             "start",
@@ -183,27 +183,35 @@ def mixed_documents(
 
     A text that is taken whole stays as it is; of others the pieces stand in their order, with the
     white space after each word. Documents that the mix does not take are left out. All columns
-    are kept. Rows that repeat an id get the text of one of them with the same number of words.
+    are kept, whatever their names, and rows that repeat an id are separate documents.
     """
     placed, pieces = mix_sources(docs, id_col, text_col, source_col, **options)
     spans = pieces.groupBy("rank", "start", "turn").agg(
         F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"),
         F.sum(F.col("last") - F.col("first") + 1).alias("taken"),
     )
-    found = placed.filter("size > 0").join(spans, ["rank", "start"]).groupBy("id", "size").agg(
-        F.collect_list(F.struct("turn", "taken", "spans")).alias("turns")
+    same = Window.partitionBy("id", "size")
+    turns = (
+        placed.filter("size > 0")
+        .withColumn("nth", F.row_number().over(same.orderBy("start")))
+        .join(spans, ["rank", "start"])
+        .select(F.struct("id", "size", "nth").alias("key"), "turn", "taken", "spans")
+    )
+    rows = (
+        docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+        .select("row", F.col("row")[id_col].alias("id"), F.col("row")[text_col].cast("string").alias("text"))
+        .withColumn("size", F.regexp_count("text", F.lit(WORD)).cast("long"))
+        .filter("size > 0")
+        .withColumn("nth", F.row_number().over(same.orderBy(F.xxhash64("text"))))
+        .select("row", "text", F.struct("id", "size", "nth").alias("own"))
     )
-    count = F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    taken = docs.join(
-        found.select(F.struct("id", "size").alias("_key"), "turns"),
-        F.struct(F.col(id_col).alias("id"), count.alias("size")).eqNullSafe(F.col("_key")),
-    ).select(*(docs[c] for c in docs.columns), F.col("_key.size").alias("_size"), F.explode("turns").alias("_turn"))
-    tokens = F.regexp_extract_all(F.col(text_col), F.lit(f"({WORD}[\\x20\\x09-\\x0D]*)"), F.lit(1))
+    tokens = F.regexp_extract_all("text", F.lit(f"({WORD}[\\x20\\x09-\\x0D]*)"), F.lit(1))
 
     def joined(words: Column) -> Column:
-        return F.flatten(F.transform("_turn.spans", lambda s: F.slice(words, (s.first + 1).cast("int"), (s.last - s.first + 1).cast("int"))))
+        return F.flatten(F.transform("spans", lambda s: F.slice(words, (s.first + 1).cast("int"), (s.last - s.first + 1).cast("int"))))
 
     # the outer array has one element, which splits the text once for all its pieces
     part = F.array_join(F.flatten(F.transform(F.array(tokens), joined)), "")
-    text = F.when(F.col("_turn.taken") == F.col("_size"), F.col(text_col)).otherwise(part)
-    return taken.withColumn(text_col, text).drop("_size", "_turn")
+    text = F.when(F.col("taken") == F.col("own.size"), F.col("text")).otherwise(part)
+    taken = rows.join(turns, F.col("own").eqNullSafe(F.col("key"))).select("row", text.alias("text"))
+    return taken.select(*((F.col("text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))
