@@ -128,8 +128,8 @@ def address_json(latitude: Column, longitude: Column, city: Column, region: Colu
 
 
 def blank_to_null(text: Column) -> Column:
-    """Trim; '' and 'N/A' become NULL."""
-    t = F.trim(text)
+    """Without white space at either end; '' and 'N/A' become NULL."""
+    t = F.regexp_replace(text, r"^\s+|\s+$", "")
     return F.when(~t.isin("", "N/A"), t)
 
 

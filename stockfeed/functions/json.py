@@ -1,4 +1,4 @@
-"""JSON text helpers: strict object check and text-leaf parsing."""
+"""JSON text helpers: strict object check and blank texts."""
 
 from __future__ import annotations
 
@@ -9,29 +9,14 @@ from pyspark.sql import functions as F
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object, optionally surrounded by white space.
 
-    Spark's JSON readers stop after the first value and accept single quotes, so the text is
-    wrapped in ``[...]`` and parsed strictly as a variant: trailing text then fails, and an
-    array of exactly one element whose text starts with ``{`` is one object.
+    Spark's JSON readers stop after the first value. So the text is parsed as the first of two
+    elements of an array, the second being a hash of the text: anything after the object then
+    breaks the array or comes before the hash. Repeated keys are allowed, and size has no limit.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(
-        wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-        & text.rlike(r"^\s*\{"),
-        F.lit(False),
-    )
-
-
-def parse_object(text: Column, schema: str) -> Column:
-    """Parse ``text`` with a declared schema of text leaves; NULL unless it is one JSON object."""
-    return F.when(is_json_object(text), F.from_json(text, schema))
-
-
-def text_map(text: Column) -> Column:
-    """Top-level keys of a JSON object mapped to their values' JSON text (strings unquoted)."""
-    return F.when(is_json_object(text), F.from_json(text, "map<string, string>")).otherwise(
-        F.create_map().cast("map<string, string>")
-    )
+    mark = F.hex(F.xxhash64(text))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", strict)
+    return F.coalesce(text.rlike(r"^\s*\{") & (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark), F.lit(False))
 
 
 def is_blank(text: Column) -> Column:

@@ -15,7 +15,7 @@ SCRIPT_PATTERN = r"(?is)<script[^>]*>(.*?)</script>"
 
 # First script whose type attribute is application/ld+json (name and value case-insensitive).
 JSONLD_PATTERN = (
-    r"(?is)<script\b[^>]*?\btype\s*=\s*(?:\"application/ld\+json\"|'application/ld\+json')"
+    r"(?is)<script\b[^>]*?\stype\s*=\s*(?:\"application/ld\+json\"|'application/ld\+json')"
     r"[^>]*>(.*?)</script>"
 )
 
@@ -64,6 +64,3 @@ def odometer(scripts: Column) -> Column:
 def rego(scripts: Column) -> Column:
     return first_script_match(scripts, "Rego:", REGO_PATTERN)
 
-
-def has_closing_html(html: Column) -> Column:
-    return F.lower(html).contains("</html>")

@@ -39,9 +39,18 @@ def capture_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return _capture_dedupe(r.json, r.html)
 
 
-def capture_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """table, source, kind, url, reason, capture_id: captures that cannot be read."""
-    return CaptureRun(spark, data_dir).capture_validation()
+def capture_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """table, source, kind, url, reason, capture_id: captures that cannot be read.
+
+    The rows are written to ``out_dir``/quarantine and read back."""
+    return _written(CaptureRun(spark, data_dir).capture_validation(), out_dir)
+
+
+def _written(quarantine: DataFrame, out_dir: str | None) -> DataFrame:
+    spark = quarantine.sparkSession
+    out = f"{out_dir or run_dir(spark, 'quarantine')}/quarantine"
+    write_quarantine(quarantine, out)
+    return spark.read.schema(quarantine.schema).parquet(out)
 
 
 def capture_report(spark: SparkSession, data_dir: str, late_after_hours: int = 24) -> DataFrame:
@@ -247,12 +256,13 @@ def seed_page_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_of(spark, data_dir, sources=None, kinds=None, all_rules=False) -> DataFrame:
-    d = CaptureRun(spark, data_dir, all_rules=all_rules).distinct
-    if sources:
-        d = d.filter(F.col("source").isin(*sources))
-    if kinds:
-        d = d.filter(F.col("kind").isin(*kinds))
-    return d
+    """Element matches and script values of each page of these sources and kinds."""
+    return CaptureRun(spark, data_dir, all_rules=all_rules, sources=sources, kinds=kinds).distinct
+
+
+def _scripts_of(spark, data_dir, sources=None, kinds=None) -> DataFrame:
+    """Script values alone, which need no element parse."""
+    return CaptureRun(spark, data_dir, sources=sources, kinds=kinds).distinct_scripts
 
 
 def element_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +291,7 @@ def offsite_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jsonld_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """First JSON-LD block of each page and its vehicle fields as text."""
-    d = _distinct_of(spark, data_dir)
+    d = _scripts_of(spark, data_dir)
     j = F.when(F.col("jsonld_ok"), F.from_json("jsonld", JSONLD_VEHICLE))
     return d.select(
         F.col("jsonld").alias("block"),
@@ -314,7 +324,7 @@ def nth_script(spark: SparkSession, data_dir: str, ns: tuple[int, ...] = (2, 7))
 
 def datalayer_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, payload, capture_id, parse_ok, fields of bmw/autosports detail pages."""
-    d = _distinct_of(spark, data_dir, ("bmw", "autosports"), ("detail",))
+    d = _scripts_of(spark, data_dir, ("bmw", "autosports"), ("detail",))
     return d.select(
         "source", F.col("datalayer").alias("payload"), "capture_id", F.col("datalayer_ok").alias("parse_ok"),
         F.when(F.col("datalayer_ok"), pg.datalayer_fields(F.col("datalayer"))).otherwise(
@@ -327,7 +337,7 @@ def embedded_dealer_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """name, streetAddress, addressLocality, addressRegion, capture_id, parse_ok (bmw details)."""
     from stockfeed.schemas import EMBEDDED_DEALER
 
-    d = _distinct_of(spark, data_dir, ("bmw",), ("detail",))
+    d = _scripts_of(spark, data_dir, ("bmw",), ("detail",))
     e = F.when(F.col("dealer_ok"), F.from_json(F.trim(F.col("script7")), EMBEDDED_DEALER))
     return d.select(
         e["name"].alias("name"), e["streetAddress"].alias("streetAddress"),
@@ -345,13 +355,13 @@ def comment_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def odometer_regex(spark: SparkSession, data_dir: str) -> DataFrame:
     """value, capture_id: odometer digits of jaguar/landrover detail pages, 'N/A' when absent."""
-    d = _distinct_of(spark, data_dir, pg.JLR, ("detail",))
+    d = _scripts_of(spark, data_dir, pg.JLR, ("detail",))
     return d.select(F.col("odometer").alias("value"), "capture_id")
 
 
 def rego_regex(spark: SparkSession, data_dir: str) -> DataFrame:
     """value, capture_id: registration of jaguar/landrover detail pages, 'N/A' when absent."""
-    d = _distinct_of(spark, data_dir, pg.JLR, ("detail",))
+    d = _scripts_of(spark, data_dir, pg.JLR, ("detail",))
     return d.select(F.col("rego").alias("value"), "capture_id")
 
 
@@ -389,17 +399,17 @@ def price_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, page_url, seed_id, href, link, capture_id, pos of kept list pages."""
-    return CaptureRun(spark, data_dir).detail_links
+    return CaptureRun(spark, data_dir, kinds=("list",)).detail_links
 
 
 def next_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, page_url, seed_id, href, next_url, capture_id, pos of kept list pages."""
-    return lk.next_page_links(CaptureRun(spark, data_dir).kept)
+    return lk.next_page_links(CaptureRun(spark, data_dir, kinds=("list",)).kept)
 
 
 def vehicles_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, url, seed_id, capture_id, links, distinct_links per kept list page."""
-    return lk.vehicles_per_page(CaptureRun(spark, data_dir).kept)
+    return lk.vehicles_per_page(CaptureRun(spark, data_dir, kinds=("list",)).kept)
 
 
 def frontier_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,16 +450,16 @@ def unreached_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jlr_detail_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = CaptureRun(spark, data_dir)
+    r = CaptureRun(spark, data_dir, sources=pg.JLR, kinds=("detail",))
     return r.detail_map("jaguar").unionByName(r.detail_map("landrover")).select(*LISTING_COLUMNS)
 
 
 def bmw_detail_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CaptureRun(spark, data_dir).detail_map("bmw").select(*LISTING_COLUMNS)
+    return CaptureRun(spark, data_dir, sources=("bmw",), kinds=("detail",)).detail_map("bmw").select(*LISTING_COLUMNS)
 
 
 def autosports_detail_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CaptureRun(spark, data_dir).detail_map("autosports").select(*LISTING_COLUMNS)
+    return CaptureRun(spark, data_dir, sources=("autosports",), kinds=("detail",)).detail_map("autosports").select(*LISTING_COLUMNS)
 
 
 def listing_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,7 +515,7 @@ def run_feed_job(run: CaptureRun, sources, out_dir: str | None = None, files_per
     spark = run.spark
     out = out_dir or run_dir(spark, "feed")
     run.materialize(html=any(s in HTML_SOURCES for s in sources),
-                    json=any(s in ("audi", "mercedes") for s in sources))
+                    json=any(s in ("audi", "mercedes") for s in sources), sources=sources)
     rows = run.all_listings(sources)
     rows.write.mode("overwrite").parquet(f"{out}/listings")
     table = spark.read.parquet(f"{out}/listings")
@@ -525,24 +535,24 @@ def _union_all(frames):
 
 
 def audi_feed_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return run_feed_job(CaptureRun(spark, data_dir), ("audi",), out_dir)
+    return run_feed_job(CaptureRun(spark, data_dir, sources=("audi",)), ("audi",), out_dir)
 
 
 def mercedes_feed_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return run_feed_job(CaptureRun(spark, data_dir), ("mercedes",), out_dir)
+    return run_feed_job(CaptureRun(spark, data_dir, sources=("mercedes",)), ("mercedes",), out_dir)
 
 
 def jlr_feed_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  sources: tuple[str, ...] = ("jaguar", "landrover")) -> DataFrame:
-    return run_feed_job(CaptureRun(spark, data_dir), sources, out_dir)
+    return run_feed_job(CaptureRun(spark, data_dir, sources=sources), sources, out_dir)
 
 
 def bmw_feed_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return run_feed_job(CaptureRun(spark, data_dir), ("bmw",), out_dir)
+    return run_feed_job(CaptureRun(spark, data_dir, sources=("bmw",)), ("bmw",), out_dir)
 
 
 def autosports_feed_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return run_feed_job(CaptureRun(spark, data_dir), ("autosports",), out_dir)
+    return run_feed_job(CaptureRun(spark, data_dir, sources=("autosports",)), ("autosports",), out_dir)
 
 
 def all_sources_feed_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -566,9 +576,11 @@ def image_manifest_query(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/manifest")
 
 
-def quarantine_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """level, source, capture_id, pos, reasons of every quarantined page and record."""
-    return CaptureRun(spark, data_dir).quarantine_all()
+def quarantine_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """level, source, capture_id, pos, reasons of every quarantined page and record.
+
+    The rows are written to ``out_dir``/quarantine and read back."""
+    return _written(CaptureRun(spark, data_dir).quarantine_all(), out_dir)
 
 
 # ====================================================================== run reports
@@ -677,8 +689,8 @@ def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Prices of each audi and mercedes vehicle over every list record that carried it: refetched
     list URLs and products repeated on other pages included (the feed keeps only one capture per
     URL, this report keeps them all). Vehicles observed with a readable price at least twice
-    are reported; first and last follow fetch time, then capture id and position. A NULL
-    vehicle id forms its own group. Every figure is a partial aggregate (map-side combined),
+    are reported; first and last follow fetch time, then capture id and position. Records without
+    an id of their own belong to no vehicle, and a price of 0 stands for none; neither counts. Every figure is a partial aggregate (map-side combined),
     so a default id shared by many records never gathers its rows in one task; the price
     sequence itself is summarised, not collected.
     """
@@ -689,7 +701,7 @@ def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("mercedes").alias("source"), *cols
     )
     obs = audi.unionByName(merc).withColumn("amount", fx.typed_price(F.col("price"))).filter(
-        F.col("amount").isNotNull()
+        (F.col("amount") != 0) & (F.col("vehicle_id") != js.NO_VEHICLE_ID)
     )
     order = F.struct("fetched_at", "capture_id", "pos")
     g = obs.groupBy("source", "vehicle_id").agg(

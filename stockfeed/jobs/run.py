@@ -93,13 +93,19 @@ class CaptureRun:
     def __init__(self, spark: SparkSession, data_dir: str | None = None, *,
                  parsed: dict[str, DataFrame] | None = None,
                  dealer_rows: DataFrame | None = None, domains: DataFrame | None = None,
-                 all_rules: bool = False):
+                 all_rules: bool = False, sources: tuple[str, ...] | None = None,
+                 kinds: tuple[str, ...] | None = None):
+        """``sources`` and ``kinds`` limit the captures before anything is parsed."""
         self.spark = spark
         self.page_rules = pg.PAGE_RULES if all_rules else None
         self.data_dir = data_dir
         self._parsed = dict(parsed or {})
         self._json = None if parsed is not None else read_json_captures(spark, data_dir)
         self._html = None if parsed is not None else read_html_captures(spark, data_dir)
+        for column, wanted in (("source", sources), ("kind", kinds)):
+            if wanted and parsed is None:
+                self._json = self._json.filter(F.col(column).isin(*wanted))
+                self._html = self._html.filter(F.col(column).isin(*wanted))
         self.dealer_rows = dealer_rows if dealer_rows is not None else read_dealer_rows(spark, data_dir)
         self.domains = domains if domains is not None else read_allowed_domains(spark, data_dir)
 
@@ -167,15 +173,21 @@ class CaptureRun:
         """Page facts, one row per distinct capture id."""
         return pg.distinct_pages(self.facts)
 
-    def materialize(self, html: bool = True, json: bool = True) -> None:
+    @cached_property
+    def distinct_scripts(self) -> DataFrame:
+        """Script values of the pages, one row per distinct capture id, without an element parse."""
+        return pg.distinct_pages(pg.page_scripts(self._html))
+
+    def materialize(self, html: bool = True, json: bool = True, sources=JSON_SOURCES) -> None:
         """Cut lineage after the single parse of each input, so every later branch (feeds,
         manifest, quarantine, reports) reads slim parsed rows instead of re-parsing."""
         from stockfeed.session import cut_lineage
 
         if html:
             self.kept = cut_lineage(self.kept)
-        if json:
+        if json and "audi" in sources:
             self.audi_records = cut_lineage(self.audi_records)
+        if json and "mercedes" in sources:
             self.mercedes_records = cut_lineage(self.mercedes_records)
             self.mercedes_details = cut_lineage(self.mercedes_details)
 

@@ -12,6 +12,7 @@ from stockfeed.operators.pages import (
     comment_texts,
     datalayer_fields,
     first_own_text,
+    own_text_of_first,
     gallery_urls,
     label_value,
 )
@@ -152,7 +153,7 @@ def autosports_records(detail_facts: DataFrame, seed_plan: DataFrame, image_base
         vin.alias("vin"),
         D["dd_stock_number"].alias("vehicle_id"),
         label_value(m, "Registration:").alias("rego"),
-        first_own_text(m, "stock_comment").alias("comments"),
+        own_text_of_first(m, "stock_comment").alias("comments"),
         *_dealer_cols_from_seed(),
         *images,
         urls.alias("image_urls"),

@@ -26,6 +26,10 @@ MERCEDES_PDP_BASE = "https://www.mb-shop.example/en-au/shop/vehicle/pdp"
 MERCEDES_DETAIL_BASE = "https://api.mb-shop.example/v2/products"
 
 
+# Id of audi vehicles that come without one.
+NO_VEHICLE_ID = "no_car_id"
+
+
 def _reasons(*pairs: tuple[Column, str]) -> Column:
     codes = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for cond, code in pairs])
     return F.array_sort(F.array_distinct(F.filter(codes, lambda c: c.isNotNull())))
@@ -81,7 +85,7 @@ def audi_records(json_captures: DataFrame, image_base: str | None = None, kept:
     base = image_base or fx.default_image_base("audi")
     v = F.col("v")
     geo = v["dealer"]["geoLocation"]
-    vehicle_id = F.coalesce(v["decodedCarId"], F.lit("no_car_id"))
+    vehicle_id = F.coalesce(v["decodedCarId"], F.lit(NO_VEHICLE_ID))
     image_urls = fx.head_images(F.transform(v["pictures"], lambda p: p["url"]))
     lat_text = geo["lat"].cast("string")
     lon_text = geo["lon"].cast("string")

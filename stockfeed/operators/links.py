@@ -258,16 +258,15 @@ def _depths_by_jumping(edges: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def _depths_by_rounds(edges: DataFrame, roots: DataFrame, max_rounds: int = 1000,
-                      compact_every: int = 8) -> DataFrame:
-    """Breadth-first rounds: each joins only the newly reached list pages with the edge table
+def _depths_by_rounds(edges: DataFrame, roots: DataFrame, compact_every: int = 8) -> DataFrame:
+    """Breadth-first rounds until one reaches nothing new: each joins only the newly reached list pages with the edge table
     and anti-joins what each seed already reached. One written table per round keeps lineage
     short; the reached set is a union of those tables, compacted every few rounds.
     """
     frontier = cut_lineage(roots.select("source", "seed_url", "url", "kind", F.lit(0).alias("depth")))
     parts = [frontier]
     depth = 0
-    while depth < max_rounds:
+    while True:
         depth += 1
         reached = reduce(DataFrame.unionByName, parts)
         step = cut_lineage(

@@ -78,15 +78,26 @@ def page_checks(html_captures: DataFrame) -> DataFrame:
     )
 
 
+def page_scripts(html_captures: DataFrame) -> DataFrame:
+    """Keys and script values of each captured page row, from regexes only."""
+    return _script_checks(_script_texts(html_captures))
+
+
 def page_facts(html_captures: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """One slim row per captured page row (copies included): keys, script values, matches.
 
     ``rules`` defaults to :data:`FEED_RULES`; pass :data:`PAGE_RULES` for every href as well.
     """
+    keep = FACT_KEYS + ("truncated", "empty", "jsonld", "script2", "script7", "odometer", "rego")
+    pre = _script_texts(html_captures, "html")
+    return _script_checks(extract_elements(pre, FEED_RULES if rules is None else rules, keep=keep))
+
+
+def _script_texts(html_captures: DataFrame, *more: str) -> DataFrame:
     scripts = markup.script_texts(F.col("html"))
-    pre = html_captures.select(
+    return html_captures.select(
         *FACT_KEYS,
-        "html",
+        *more,
         (~F.lower(F.col("html")).contains("</html>")).alias("truncated"),
         (F.col("html").isNull() | (F.regexp_replace(F.col("html"), r"\s+", "") == "")).alias("empty"),
         markup.jsonld_block(F.col("html")).alias("jsonld"),
@@ -95,8 +106,9 @@ def page_facts(html_captures: DataFrame, rules: list[Rule] | None = None) -> Dat
         markup.odometer(scripts).alias("odometer"),
         markup.rego(scripts).alias("rego"),
     )
-    keep = FACT_KEYS + ("truncated", "empty", "jsonld", "script2", "script7", "odometer", "rego")
-    facts = extract_elements(pre, FEED_RULES if rules is None else rules, keep=keep)
+
+
+def _script_checks(facts: DataFrame) -> DataFrame:
     payload = markup.datalayer_payload(F.col("script2"))
     dealer_text = F.trim(F.col("script7"))
     return facts.select(
@@ -127,6 +139,11 @@ def kept_pages(facts: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- lookups
 
 
+def own_text_of_first(matches: Column, rule: str) -> Column:
+    """First direct text node of the first match of a rule; NULL when that match has none."""
+    return F.get(F.get(rule_matches(matches, rule), 0)["texts"], 0)
+
+
 def first_own_text(matches: Column, rule: str) -> Column:
     """First direct text node over all matches of a rule, in document order."""
     return F.get(F.flatten(F.transform(rule_matches(matches, rule), lambda m: m["texts"])), 0)

@@ -9,6 +9,8 @@ written by several tasks in parallel (several part files in its folder).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,8 @@ from pyspark.sql import types as T
 from stockfeed.schemas import FEED_COLUMNS
 
 DEALER_DIR = "dealer"
+# Characters that Spark writes as %XX in the names of partition folders.
+ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -61,6 +65,15 @@ def write_dealer_feeds(listings: DataFrame, path: str, files_per_dealer: int = 1
     )
 
 
+def empty_dealer_feeds(dealers: DataFrame, path: str) -> None:
+    """Leave only the header in the feeds of dealers (dealer_name) that have no listing any more."""
+    spark = dealers.sparkSession
+    for (name,) in dealers.select("dealer_name").toLocalIterator():
+        folder = ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", name)
+        nothing = spark.createDataFrame([], FEED_SCHEMA).coalesce(1)
+        nothing.write.mode("overwrite").options(**_CSV_OPTIONS).csv(f"{path}/{DEALER_DIR}={folder}")
+
+
 def read_dealer_feeds(spark: SparkSession, path: str) -> DataFrame:
     """Read the feeds back as text rows (30 columns) plus the dealer folder value."""
     return (

@@ -107,3 +107,15 @@ def test_auto_falls_back_to_rounds_when_a_page_has_two_parents(spark):
     edges, roots = _graph_frames(spark, **site)
     assert not lk._is_list_forest(edges)
     assert _depths(lk.crawl_depths(edges, roots)) == _expected(**site)
+
+
+def test_rounds_follow_a_long_chain_below_a_page_with_two_parents(spark):
+    chain = [f"p{i}" for i in range(20)]
+    site = dict(
+        kinds=dict.fromkeys(["r", "q", *chain], "list") | {"d": "detail"},
+        links=[("r", "q"), ("r", "p0"), ("q", "p0"), *zip(chain, chain[1:], strict=False), (chain[-1], "d")],
+        seeds=["r"],
+    )
+    found = _depths(lk.crawl_depths(*_graph_frames(spark, **site)))
+    assert found == _expected(**site)
+    assert found[("r", "d")] == ("s", "detail", 21)

@@ -30,7 +30,7 @@ def _brute_force(run):
     groups: dict = {}
     for source, r in rows:
         a = _amount(r["price"])
-        if a is None:
+        if not a or r["vehicle_id"] in (None, "no_car_id"):  # no price, or no vehicle
             continue
         groups.setdefault((source, r["vehicle_id"]), []).append(
             ((r["fetched_at"], r["capture_id"], r["pos"]), a, r["dealer_name"])
