@@ -32,7 +32,7 @@ BUCKETS, BLOCK = 1 << 15, 512
 #: Words whose counts every task holds. Others are looked up in a join.
 HELD_WORDS = 1 << 20
 #: Tokens of one gradient update, and the size of its steps.
-UPDATE, RATE = 4096, 0.15
+UPDATE, RATE = 4096, 0.7
 #: Parts of the training texts between which the tasks' weights are averaged.
 PASSES = 2
 FEATURES = 4

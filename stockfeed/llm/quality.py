@@ -33,6 +33,7 @@ CLASSES = {
     "symbol": b"#$%&*+<=>@\\^_`{}~/",
     "quote": b"\"'()[]-",
 }
+STATISTICS = len(CLASSES) + 8
 
 
 def document_statistics(texts: list[bytes]) -> np.ndarray:
@@ -48,7 +49,7 @@ def document_statistics(texts: list[bytes]) -> np.ndarray:
             words = hashes[start : start + count]
             start += count
             if not count:
-                rows.append([0.0] * (len(CLASSES) + 8))
+                rows.append([0.0] * STATISTICS)
                 continue
             size = len(text)
             shares = np.bincount(classes[np.frombuffer(text, np.uint8)], minlength=len(CLASSES) + 1)[:-1] / size
@@ -67,7 +68,7 @@ def document_statistics(texts: list[bytes]) -> np.ndarray:
                     text.count(b"\n") / count,
                 ]
             )
-    return np.array(rows, dtype=np.float32).reshape(len(texts), len(CLASSES) + 8)
+    return np.array(rows, dtype=np.float32).reshape(len(texts), STATISTICS)
 
 
 @dataclass
@@ -160,12 +161,12 @@ def score_quality(
         .limit(sample_rows)
         .toArrow()
     )
-    values = lists_of(sample.column("stats"))[0].reshape(sample.num_rows, -1)
+    values = lists_of(sample.column("stats"))[0].reshape(-1, STATISTICS)
     trees = grow_trees(values, sample.column("label").to_numpy())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stats = lists_of(batch.column("stats"))[0].reshape(batch.num_rows, -1)
+            stats = lists_of(batch.column("stats"))[0].reshape(-1, STATISTICS)
             yield pa.RecordBatch.from_arrays([batch.column(id_col), pa.array(trees.scores(stats))], [id_col, "score"])
 
     return measured.mapInArrow(score, f"`{id_col}` long, score double")
