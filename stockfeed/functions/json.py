@@ -1,4 +1,4 @@
-"""JSON text helpers: strict object check and blank texts."""
+"""JSON text helpers: strict object check."""
 
 from __future__ import annotations
 
@@ -17,8 +17,3 @@ def is_json_object(text: Column) -> Column:
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
     parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", strict)
     return F.coalesce(text.rlike(r"^\s*\{") & (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark), F.lit(False))
-
-
-def is_blank(text: Column) -> Column:
-    """NULL or only white space."""
-    return text.isNull() | (F.regexp_replace(text, r"\s+", "") == F.lit(""))

@@ -474,21 +474,13 @@ def images_head_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """source, vehicle_id, Address of audi, bmw and mercedes listing rows.
+    """source, vehicle_id, Address of audi, bmw and mercedes listings.
 
-    Mercedes rows without a dealer address get an object built from the list record, with
-    the dealer's coordinates ('' when no dealer matched).
+    Audi and bmw listings carry an object built from the record. A mercedes listing has the text of
+    its dealer's row, an object where that row has no address, and NULL where no dealer matches.
     """
-    r = CaptureRun(spark, data_dir)
-    ab = r.listing_union().filter(F.col("source").isin("audi", "bmw")).select("source", "vehicle_id", "Address")
-    m = r.mercedes_listings
-    built = fx.address_json(
-        F.coalesce("latitude", F.lit("")), F.coalesce("longitude", F.lit("")),
-        F.coalesce("pos_town", F.lit("")), F.lit(""), F.coalesce("pos_country", F.lit("")),
-        F.coalesce("pos_line1", F.lit("")),
-    )
-    mm = m.select(F.lit("mercedes").alias("source"), "vehicle_id", F.coalesce("Address", built).alias("Address"))
-    return ab.unionByName(mm)
+    with_address = F.col("source").isin("audi", "bmw", "mercedes")
+    return CaptureRun(spark, data_dir).listing_union().filter(with_address).select("source", "vehicle_id", "Address")
 
 
 def typed_listing_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -625,11 +617,10 @@ def image_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, records, fed, quarantined, unmatched, unlinked, balanced.
 
-    Every count comes from one pass per source family instead of one query per figure: the
-    HTML detail records of all four sources are mapped once, flagged as linked or not by a
-    single join with the crawl's detail links, and counted with conditional aggregates; audi
-    and mercedes records are counted the same way. All aggregates combine map-side, so only
-    one small row per source crosses each shuffle.
+    The records of an HTML source are its linked detail pages. A page that cannot be read reaches
+    neither feed nor record quarantine, so such a source is not balanced: the difference is what was
+    lost with its pages. All figures of a source family come from conditional aggregates, which
+    combine map-side, so only one small row per source crosses each shuffle.
     """
     r = CaptureRun(spark, data_dir)
     reasons = F.size("reasons") > 0
@@ -656,18 +647,21 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
              zero.alias("unmatched"), zero.alias("unlinked"))
 
     links = r.detail_links.select("source", "seed_id", F.col("link").alias("url"), F.lit(True).alias("_linked")).distinct()
-    pages = _union_all([r.detail_map(s).select("source", "seed_id", "url", "capture_id", "dealer_name")
-                        for s in HTML_SOURCES])
+    details = r.kept.filter((F.col("kind") == "detail") & F.col("source").isin(*HTML_SOURCES))
     linked = F.col("_linked").isNotNull()
-    html = pages.join(links, ["source", "seed_id", "url"], "left").groupBy("source").agg(
-        F.count_if(linked).alias("records"),
-        F.count_if(linked & ~no_dealer).alias("fed"),
-        F.count_distinct(F.when(linked & no_dealer, F.col("capture_id"))).alias("quarantined"),
-        zero.alias("unmatched"),
+    html_pages = details.select("source", "seed_id", "url").join(links, ["source", "seed_id", "url"], "left").groupBy("source").agg(
+        F.count_if(linked).alias("records"), zero.alias("fed"), zero.alias("quarantined"), zero.alias("unmatched"),
         F.count_if(~linked).alias("unlinked"),
     )
+    mapped = _union_all([r.detail_map(s).select("source", "seed_id", "url", "capture_id", "dealer_name")
+                         for s in HTML_SOURCES])
+    html_listings = mapped.join(links, ["source", "seed_id", "url"], "left_semi").groupBy("source").agg(
+        zero.alias("records"), F.count_if(~no_dealer).alias("fed"),
+        F.count_distinct(F.when(no_dealer, F.col("capture_id"))).alias("quarantined"),
+        zero.alias("unmatched"), zero.alias("unlinked"),
+    )
 
-    counts = _union_all([audi, merc_records, merc_listings, html]).groupBy("source").agg(
+    counts = _union_all([audi, merc_records, merc_listings, html_pages, html_listings]).groupBy("source").agg(
         *[F.sum(n).alias(n) for n in ("records", "fed", "quarantined", "unmatched", "unlinked")]
     )
     names = spark.range(1).select(F.explode(F.array(*[F.lit(s) for s in SOURCES])).alias("source"))

@@ -32,6 +32,18 @@ HTML_CAPTURES = T.StructType(
     ]
 )
 
+RUN_CAPTURES = T.StructType(
+    [
+        T.StructField("capture_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("market", T.StringType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]
+)
+
 DEALER_ROWS = T.StructType(
     [
         T.StructField("row_id", T.LongType()),
@@ -58,6 +70,7 @@ ALLOWED_DOMAINS = T.StructType(
 TABLE_SCHEMAS = {
     "json_captures": JSON_CAPTURES,
     "html_captures": HTML_CAPTURES,
+    "run_captures": RUN_CAPTURES,
     "dealer_rows": DEALER_ROWS,
     "allowed_domains": ALLOWED_DOMAINS,
 }
@@ -96,22 +109,6 @@ FEED_COLUMNS = [
     "image_4",
 ]
 
-IMAGE_COLUMNS = [f"image_{i}" for i in range(5)]
-
-# The ten dealer columns a seed dealer row carries down to its pages, as named in the feed.
-DEALER_FEED_COLUMNS = [
-    "dealer_name",
-    "fb_page_id",
-    "Make",
-    "mileage_unit",
-    "body_style",
-    "drivetrain",
-    "availability",
-    "latitude",
-    "longitude",
-    "Address",
-]
-
 # JSON bodies. Every leaf is read as text so that numbers keep their JSON spelling.
 _DESC = "struct<description: string>"
 
@@ -124,11 +121,6 @@ AUDI_VEHICLE = (
     "geoLocation: struct<lat: string, lon: string>>, "
     f"bodyType: {_DESC}, driveType: {_DESC}, pictures: array<map<string, string>>>"
 )
-AUDI_LIST = f"struct<vehicleBasic: array<{AUDI_VEHICLE}>>"
-
-# Raw JSON values of the dealer coordinates, so the address JSON keeps numbers as numbers.
-AUDI_GEO_RAW = "struct<vehicleBasic: array<struct<dealer: struct<geoLocation: struct<lat: variant, lon: variant>>>>>"
-
 FEATURES = "array<struct<name: string, featureValues: array<struct<value: string>>>>"
 CLASSIFICATIONS = f"array<struct<features: {FEATURES}>>"
 
@@ -140,7 +132,6 @@ MERCEDES_PRODUCT = (
     "pointOfServices: array<struct<displayName: string, address: struct<town: string, "
     "line1: string, country: struct<name: string>>>>, images: array<struct<url: string>>>"
 )
-MERCEDES_LIST = f"struct<products: array<{MERCEDES_PRODUCT}>>"
 MERCEDES_DETAIL = f"struct<code: string, classifications: {CLASSIFICATIONS}>"
 
 JSONLD_VEHICLE = (

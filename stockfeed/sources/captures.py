@@ -21,6 +21,11 @@ def read_html_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "html_captures")
 
 
+def read_run_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List pages of searches that are repeated run after run."""
+    return read_table(spark, data_dir, "run_captures")
+
+
 def read_dealer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dealer_rows")
 
