@@ -255,6 +255,10 @@ class _PageParser(HTMLParser):
                         m["_texts"].append(data)
             top.last_was_text = True
 
+    def parse_marked_section(self, i, report=1):
+        """Read '<![...' as browsers do: a comment up to the next '>', whatever it says."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_comment(self, data):
         if self.stack:
             self.stack[-1].last_was_text = False
@@ -275,10 +279,7 @@ def parse_page(html: str | None, rules: list[Rule]) -> list[dict]:
     if not html or not rules:
         return []
     p = _PageParser(rules)
-    try:
-        p.feed(html)
-    except Exception:  # a malformed tail ends the page; keep what was read
-        pass
+    p.feed(html)
     return p.finish()
 
 
