@@ -33,6 +33,8 @@ BUCKETS, BLOCK = 1 << 15, 512
 HELD_WORDS = 1 << 20
 #: Tokens of one gradient update, and the size of its steps.
 UPDATE, RATE = 4096, 0.7
+#: Tokens of a row of weights whose gradients are added for all rows at once.
+TOGETHER = 8
 #: Parts of the training texts between which the tasks' weights are averaged.
 PASSES = 2
 FEATURES = 4
@@ -89,15 +91,31 @@ def chances(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarr
     return total
 
 
+def row_sums(slope: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of weights, and for each the sum of ``slope`` over the tokens that have it.
+
+    Most rows have few tokens, so the first, second and further tokens of all rows are added
+    together; what very frequent rows have beyond that is summed row by row.
+    """
+    flat = rows.ravel().astype(np.uint16 if BUCKETS <= 1 << 16 else np.int64)
+    order = np.argsort(flat, kind="stable")
+    flat, tokens = flat[order], order // rows.shape[1]
+    starts = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
+    sizes = np.diff(starts, append=len(flat))
+    total = slope[tokens[starts]]
+    for k in range(1, TOGETHER):
+        more = np.flatnonzero(sizes > k)
+        total[more] += slope[tokens[starts[more] + k]]
+    for k in np.flatnonzero(sizes > TOGETHER):
+        total[k] += slope[tokens[starts[k] + TOGETHER : starts[k] + sizes[k]]].sum(axis=0)
+    return flat[starts].astype(np.int64), total
+
+
 def update(weights: np.ndarray, bias: np.ndarray, steps: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """One gradient update from some tokens; ``steps`` holds the squared gradients of each row so far."""
     slope = chances(weights, bias, rows)
     slope[np.arange(len(rows)), classes] -= 1
-    flat = rows.ravel()
-    order = np.argsort(flat, kind="stable")
-    flat = flat[order]
-    starts = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
-    changed, total = flat[starts], np.add.reduceat(slope[order // rows.shape[1]], starts)
+    changed, total = row_sums(slope, rows)
     steps[changed] += np.einsum("ij,ij->i", total, total)
     weights[changed] -= RATE * total / np.sqrt(steps[changed] / CLASSES + 1e-6)[:, None] / CLASSES**0.5
 

@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from stockfeed.llm.exact_dedup import exact_duplicates, grace_groups
-from stockfeed.llm.language_model import score_texts
+from stockfeed.llm.language_model import row_sums, score_texts
 from stockfeed.llm.mixing import mix_sources, mixed_documents, permuted, words_taken
 from stockfeed.llm.near_dedup import near_duplicates
 from stockfeed.llm.pieces import Normalizer, OffsetEncoder, encode_documents, fields
@@ -211,3 +211,17 @@ def test_character_map_agrees_with_the_library(trim):
         library = sentencepiece.SentencePieceNormalizer(rule_name=rule, add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=trim)
         own = Normalizer(next(value for tag, value, _ in fields(library.serialized_model_proto()) if tag == 3))
         assert [own.normalize(t.encode())[0].decode() for t in texts] == [library.Normalize(t) for t in texts]
+
+
+def test_gradients_are_summed_per_row_of_weights():
+    rng = np.random.default_rng(3)
+    for tokens, many in ((1, 5), (60, 3), (500, 40_000), (500, 90)):
+        rows = rng.integers(0, min(many, 1 << 15), (tokens, 4))
+        slope = rng.random((tokens, 6), dtype=np.float32)
+        expected = np.zeros((1 << 15, 6))
+        for token, used in enumerate(rows):
+            for row in used:
+                expected[row] += slope[token]
+        changed, total = row_sums(slope, rows)
+        assert changed.tolist() == np.unique(rows).tolist()
+        np.testing.assert_allclose(total, expected[changed], rtol=1e-4)
