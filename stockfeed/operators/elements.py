@@ -327,8 +327,3 @@ def extract_elements(
 def rule_matches(matches: Column, rule: str) -> Column:
     """The matches of one rule, in document order."""
     return F.filter(matches, lambda m: m["rule"] == F.lit(rule))
-
-
-def rule_attrs(matches: Column, rule: str) -> Column:
-    """Attribute values of one rule's matches, in document order."""
-    return F.transform(rule_matches(matches, rule), lambda m: m["attr"])

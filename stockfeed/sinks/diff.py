@@ -42,10 +42,3 @@ def feed_diff(spark: SparkSession, previous_feeds_dir: str, current: DataFrame)
     return j.select(*KEY, change.alias("change"), F.col("old_price"), F.col("price").alias("new_price")).filter(
         F.col("change").isNotNull()
     )
-
-
-def feed_diff_summary(diff: DataFrame) -> DataFrame:
-    """Counts of new, removed and changed listings per dealer."""
-    return diff.groupBy("dealer_name").agg(
-        *[F.sum(F.when(F.col("change") == c, 1).otherwise(0)).cast("bigint").alias(c) for c in ("new", "removed", "changed")]
-    )
