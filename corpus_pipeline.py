@@ -2,13 +2,15 @@
 
 Low-quality documents go, then exact copies, then near copies. What is left is mixed to the
 sources' target weights and encoded. ``TOKENIZER_DIR`` names the folder of the piece model.
+
+Ids may be missing or repeated, so the stages that leave rows out number them and go by the number.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockfeed.llm.exact_dedup import exact_duplicates
@@ -17,23 +19,31 @@ from stockfeed.llm.near_dedup import near_duplicates
 from stockfeed.llm.pieces import encode_documents
 from stockfeed.llm.quality import score_quality
 from stockfeed.llm.queries import read
-from stockfeed.session import run_dir
+from stockfeed.session import cut_lineage, run_dir
+
+ROW = "row_number_in_corpus"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are more likely of low quality than not."""
-    scored = score_quality(docs, read(spark, sf_dir, "labels"), F.lit(True))
-    return _only(docs, scored.filter("score >= 0.5"))
+    rows = _numbered(docs)
+    scored = score_quality(rows, read(spark, sf_dir, "labels"), F.lit(True), row_col=ROW)
+    return _only(rows, scored.filter("score >= 0.5"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with the same text."""
-    return _only(docs, exact_duplicates(docs).filter("kept"))
+    """Keep one document of each group with the same text: the one with the largest id."""
+    rows = _numbered(docs)
+    groups = exact_duplicates(rows, id_col=ROW).join(rows.select(ROW, "doc_id"), ROW).groupBy("keep_id")
+    return _only(rows, groups.agg(F.max(F.struct("doc_id", ROW)).alias("last")).select(f"last.{ROW}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that similar texts connect."""
-    return _only(docs, near_duplicates(docs).filter("kept"))
+    """Keep one document of each group that similar texts connect: the one with the smallest id."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows, id_col=ROW).join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", ROW))
+    return _only(rows, groups.agg(first.alias("first")).select(f"first.{ROW}"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +76,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is among those kept."""
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents read from Parquet files, with a number of its own for each row.
+
+    It is made of the row's file and place in it, so every read finds the same one and no text is copied.
+    """
+    path = F.col("_metadata.file_path")
+    files = docs.select(path.alias("_path")).distinct().withColumn("_file", F.row_number().over(Window.orderBy("_path")))
+    placed = docs.select("*", path.alias("_path"), F.col("_metadata.row_index").alias("_place"))
+    number = F.shiftleft(F.col("_file").cast("long"), 40) + F.col("_place")
+    return placed.join(F.broadcast(cut_lineage(files, "files")), "_path").select(*(docs[c] for c in docs.columns), number.alias(ROW))
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows whose number is among those kept, without the number."""
+    return rows.join(kept.select(ROW), ROW, "left_semi").drop(ROW)

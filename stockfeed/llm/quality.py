@@ -136,22 +136,27 @@ def score_quality(
     text_col: str = "text",
     label_col: str = "quality",
     sample_rows: int = SAMPLE_ROWS,
+    row_col: str | None = None,
 ) -> DataFrame:
     """One row per row of ``docs``: id and score, the chance that a text has label 1.
 
+    ``row_col`` names a column that is handed on beside the id, to tell rows with the same id apart.
+
     ``labels`` gives ids their label, 0 or 1; rows without one are left out, and an id with several
     has the larger one. ``learn`` is a condition on the id that limits which labelled documents
     the trees learn from; of those at most ``sample_rows`` are read. Null and empty texts have
     statistics of 0 and a score like all others. Without any label every score is 0.5.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).cast("binary").alias("text"))
+    keys = [id_col, row_col] if row_col else [id_col]
+    rows = docs.select(*(F.col(c).cast("long").alias(c) for c in keys), F.col(text_col).cast("binary").alias("text"))
+    key_types = ", ".join(f"`{c}` long" for c in keys)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = document_statistics(texts_of(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([batch.column(id_col), list_column(list(found), pa.float32())], [id_col, "stats"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keys), list_column(list(found), pa.float32())], [*keys, "stats"])
 
-    measured = cut_lineage(rows.mapInArrow(measure, f"`{id_col}` long, stats array<float>"), "statistics")
+    measured = cut_lineage(rows.mapInArrow(measure, f"{key_types}, stats array<float>"), "statistics")
     known = labels.filter(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).cast("long").alias(id_col))
     sample = (
         measured.join(known.agg(F.max(label_col).alias("label")), id_col)
@@ -167,6 +172,6 @@ def score_quality(
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             stats = lists_of(batch.column("stats"))[0].reshape(-1, STATISTICS)
-            yield pa.RecordBatch.from_arrays([batch.column(id_col), pa.array(trees.scores(stats))], [id_col, "score"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keys), pa.array(trees.scores(stats))], [*keys, "score"])
 
-    return measured.mapInArrow(score, f"`{id_col}` long, score double")
+    return measured.mapInArrow(score, f"{key_types}, score double")
