@@ -179,23 +179,27 @@ def words_taken(placed: DataFrame, pieces: DataFrame) -> DataFrame:
 def mixed_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options: object
 ) -> DataFrame:
-    """``docs`` as the mix has them: one row per document and pass, with the text that is taken.
+    """``docs`` as the mix has them: one row per unbroken run of words that a pass takes of a document.
 
-    A text that is taken whole stays as it is; of others the pieces stand in their order, with the
-    white space after each word. Documents that the mix does not take are left out. All columns
-    are kept, whatever their names, and rows that repeat an id are separate documents.
+    A text that is taken whole stays as it is. Of others each row has words that follow one another in
+    the document, with the white space after each, so no text joins words across a gap. Documents that
+    the mix does not take are left out. All columns are kept, whatever their names, and rows that repeat
+    an id are separate documents.
     """
     placed, pieces = mix_sources(docs, id_col, text_col, source_col, **options)
     spans = pieces.groupBy("rank", "start", "turn").agg(
         F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"),
         F.sum(F.col("last") - F.col("first") + 1).alias("taken"),
     )
+    begins = F.filter("spans", lambda s, i: (i == 0) | (F.get("spans", i - 1)["last"] + 1 < s["first"]))
+    ends = F.filter("spans", lambda s, i: (i == F.size("spans") - 1) | (F.get("spans", i + 1)["first"] > s["last"] + 1))
+    runs = F.zip_with(begins, ends, lambda a, b: F.struct(a["first"].alias("first"), b["last"].alias("last")))
     same = Window.partitionBy("id", "size")
     turns = (
         placed.filter("size > 0")
         .withColumn("nth", F.row_number().over(same.orderBy("start")))
         .join(spans, ["rank", "start"])
-        .select(F.struct("id", "size", "nth").alias("key"), "turn", "taken", "spans")
+        .select(F.struct("id", "size", "nth").alias("key"), "taken", runs.alias("runs"))
     )
     rows = (
         docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
@@ -207,11 +211,11 @@ def mixed_documents(
     )
     tokens = F.regexp_extract_all("text", F.lit(f"({WORD}[\\x20\\x09-\\x0D]*)"), F.lit(1))
 
-    def joined(words: Column) -> Column:
-        return F.flatten(F.transform("spans", lambda s: F.slice(words, (s.first + 1).cast("int"), (s.last - s.first + 1).cast("int"))))
+    def cut(words: Column) -> Column:
+        return F.transform("runs", lambda r: F.array_join(F.slice(words, (r["first"] + 1).cast("int"), (r["last"] - r["first"] + 1).cast("int")), ""))
 
-    # the outer array has one element, which splits the text once for all its pieces
-    part = F.array_join(F.flatten(F.transform(F.array(tokens), joined)), "")
-    text = F.when(F.col("taken") == F.col("own.size"), F.col("text")).otherwise(part)
-    taken = rows.join(turns, F.col("own").eqNullSafe(F.col("key"))).select("row", text.alias("text"))
+    # the outer array has one element, which splits the text once for all its runs
+    parts = F.flatten(F.transform(F.array(tokens), cut))
+    texts = F.when(F.col("taken") == F.col("own.size"), F.array("text")).otherwise(parts)
+    taken = rows.join(turns, F.col("own").eqNullSafe(F.col("key"))).select("row", F.explode(texts).alias("text"))
     return taken.select(*((F.col("text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))

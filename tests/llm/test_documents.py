@@ -146,7 +146,7 @@ def test_mixed_documents_hold_the_words_taken(docs, nothing):
     assert sum(len(r.text.split()) for r in mixed) == total
     for r in mixed:
         whole = given[r.doc_id]
-        assert r[2:] == whole[2:] and set(r.text.split()) <= set(whole.text.split())
+        assert r[2:] == whole[2:] and r.text in whole.text
     assert mixed_documents(nothing).collect() == []
     assert mixed_documents(nothing).columns == docs.columns
 
