@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 #: Elements without content, elements that hold no article text, and those that start a new block.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED = frozenset(
-    "head script style noscript template iframe object svg math canvas audio video nav header footer aside menu form "
+    "head script style noscript template iframe object svg math canvas audio video nav header footer aside menu "
     "button select textarea input dialog".split()
 )
 BLOCKS = frozenset(
@@ -40,7 +40,7 @@ ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"},
 }
-IN_P = BLOCKS | DROPPED - {"script", "noscript", "template", "object", "iframe", "button", "select", "textarea", "input", "svg"}
+IN_P = BLOCKS | {"form"} | DROPPED - {"script", "noscript", "template", "object", "iframe", "button", "select", "textarea", "input", "svg"}
 
 _RAW = "script|style|textarea|title|iframe|noscript|template"
 TOKEN = re.compile(
@@ -53,34 +53,78 @@ WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "density", "doubtful")
 
     def __init__(self, tag: str, parent: Element | None) -> None:
         self.tag, self.parent = tag, parent
         self.parts: list[str | Element] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
+        self.doubtful = False
 
 
 def is_dropped(tag: str, rest: str) -> bool:
-    """Whether an element is none of the article's by its tag or by what its attributes say."""
+    """Whether an element is none of the article's by its tag, or hidden."""
     if tag in DROPPED:
         return True
     for name, value in NAMED.findall(rest) if rest else ():
-        name, value = name.lower(), value.strip("\"'")
+        name = name.lower()
         if name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower():
             return True
-        for label in value.split() if name != "style" else ():
+    return False
+
+
+def is_doubtful(tag: str, rest: str) -> bool:
+    """Whether an element is a form or has a mark, which the wrapper of a whole page may have too."""
+    if tag == "form":
+        return True
+    for name, value in NAMED.findall(rest) if rest else ():
+        for label in value.strip("\"'").split() if name.lower() in ("class", "id", "role") else ():
             words = [x.lower() for x in WORDS.findall(label)]
             if not MARKS.isdisjoint(words) and words[0] not in ABOUT:
                 return True
     return False
 
 
+def without_extras(elements: list[Element], kept: Element | None) -> list[Element]:
+    """Take out the doubtful elements, but for those with most of the page's unlinked text or with ``kept`` in them.
+
+    Inner elements go first. An outer one needs most of the text before and after that, so neither
+    a list of many comments nor the comments within a wrapper count for it.
+    """
+    if not any(x.doubtful for x in elements):
+        return elements
+    while kept:
+        kept.doubtful = False
+        kept = kept.parent
+    own = {id(x): 0 if x.tag == "a" else sum(len(part.strip()) for part in x.parts if isinstance(part, str)) for x in elements}
+    given, left = dict(own), dict(own)
+    for x in reversed(elements):
+        if x.parent and x.parent.tag != "a":
+            given[id(x.parent)] += given[id(x)]
+    everything = remaining = given[id(elements[0])]
+    gone = set()
+    for x in reversed(elements):
+        if x.doubtful and (2 * given[id(x)] <= everything or 2 * left[id(x)] <= remaining):
+            gone.add(id(x))
+            remaining -= left[id(x)]
+        elif x.parent and x.parent.tag != "a":
+            left[id(x.parent)] += left[id(x)]
+    found = []
+    for x in elements:
+        if x.parent and id(x.parent) in gone:
+            gone.add(id(x))
+        if id(x) not in gone:
+            x.parts = [" " if id(part) in gone else part for part in x.parts]
+            found.append(x)
+    return found
+
+
 def parse(page: str) -> list[Element]:
     """The elements of a page in order, without those that are dropped; the first one is the root."""
     root = Element("html", None)
     elements, here, at = [root], root, 0
+    opening = None
     skipped, depth, marked = "", 0, False
 
     def close(tags: Iterable[str], within: frozenset[str]) -> Element:
@@ -111,19 +155,24 @@ def parse(page: str) -> list[Element]:
                 here = close(ENDED_BY[tag], frozenset({"ul", "ol", "dl", "table", "select"}))
             if tag == "br":
                 here.parts.append(" ")
-            elif tag != "body" and not first and is_dropped(tag, token["rest"]):
+                continue
+            doubtful = tag != "body" and not first and is_doubtful(tag, token["rest"])
+            empty = tag in VOID or token["rest"].endswith("/")
+            if tag != "body" and not first and is_dropped(tag, token["rest"]) or doubtful and empty:
                 here.parts.append(" ")
-                if tag not in VOID and not token["rest"].endswith("/"):
+                if not empty:
                     skipped, depth = tag, 1
             else:
                 child = Element(tag, here)
+                child.doubtful = doubtful
+                opening = child if first else opening
                 here.parts.append(child)
                 elements.append(child)
                 if tag not in VOID:
                     here = child
     if at < len(page) and not skipped:
         here.parts.append(html.unescape(page[at:]))
-    return elements
+    return without_extras(elements, opening)
 
 
 def measure(elements: list[Element]) -> None:
@@ -147,16 +196,24 @@ def measure(elements: list[Element]) -> None:
 
 
 def article(elements: list[Element]) -> Element:
-    """The element that holds the article; where a page marks its articles, the search stays within them."""
+    """The element that holds the article: within those that the page marks as articles, or apart from them if that is denser."""
     measure(elements)
     marked = {id(x) for x in elements if x.tag in ("article", "main") and x.chars}
-    within = []
+    around = set()
+    for x in elements:
+        if id(x) in marked:
+            above = x.parent
+            while above and id(above) not in around:
+                around.add(id(above))
+                above = above.parent
+    within, apart = [], []
     for x in elements:
         if x.parent and id(x.parent) in marked:
             marked.add(id(x))
-        if not marked or id(x) in marked:
-            within.append((sum(part.density for part in x.parts if isinstance(part, Element)), x))
-    best = max(within, key=lambda found: found[0])[1]
+        if id(x) in marked or id(x) not in around:
+            score = sum(part.density for part in x.parts if isinstance(part, Element))
+            (within if id(x) in marked else apart).append((score, x))
+    best = max(within + apart, key=lambda found: found[0])[1]
     least, found, above = elements[0].density, best, best.parent
     while above and above.parent:
         if above.tag in ("article", "main") or above.tag != "body" and above.density >= least:

@@ -30,6 +30,21 @@ def test_main_text():
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_wrappers_and_teasers_do_not_hide_the_article():
+    parts = [f"Part {i} of the report says at some length what happened on that day in the town." for i in range(4)]
+    report, want = "".join(f"<p>{x}</p>" for x in parts), "\n".join(parts)
+    extras = '<div class="comments">' + '<div class="comment"><p>I liked this report very much!</p></div>' * 20 + "</div>"
+    for start, end in (
+        ('<form action="/page.aspx">', "</form>"),
+        ('<div class="content-sidebar-wrap">', "</div>"),
+        ('<form><div class="main-with-sidebar">', "</div></form>"),
+    ):
+        assert main_text(f"<body>{start}<div>{report}</div>{extras}{end}</body>") == want
+    teaser = "<aside><article><h2>Also new</h2><p>A short teaser.</p></article><p>More</p></aside>"
+    assert main_text(f"<body>{teaser}<div>{report}</div></body>") == want
+    assert main_text(f"<body><div>{report}</div>{teaser}</body>") == want
+
+
 def test_extract_text_keeps_every_row(spark):
     rows = [(1, "u", "<p>a</p>", "x"), (1, "u", "<p>a</p>", "x"), (None, None, None, "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
