@@ -18,18 +18,20 @@ from pyspark.sql import functions as F
 
 from stockfeed.session import cut_lineage
 
-#: Short notices and opening passages of common licences, by SPDX identifier.
+#: Short notices, standard headers and the opening passages of the texts of common licences, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the "
         "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the Software), to deal in the Software without restriction, including without limitation the "
-        "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+        "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions:",
     ],
     "BSD-3-Clause": [
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
@@ -41,25 +43,54 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
         "version.",
+        "GNU General Public License Version 3, 29 June 2007",
+    ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later "
+        "version.",
+        "GNU General Public License Version 2, June 1991",
+    ],
+    "LGPL-3.0": [
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+        "later version.",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3."],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
-        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "Mozilla Public License Version 2.0",
+    ],
+    "CC-BY-4.0": [
+        "Licensed under CC BY 4.0.",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Creative Commons Attribution 4.0 International Public License",
+    ],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Creative Commons Attribution-ShareAlike 4.0 International Public License",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": [
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "Creative Commons Attribution-NonCommercial 4.0 International Public License",
+    ],
+    "CC0-1.0": [
+        "To the extent possible under law, the author has waived all copyright. Released under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "CC0 1.0 Universal",
     ],
-    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright. Released under CC0 1.0 Universal."],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
-#: Lines with one of these words are compared; every template has one.
-MARKERS = re.compile(r"(?i)licen[cs]e|permission|redistribut|copyright|public domain|spdx")
+#: Lines with one of these words are compared, and the paragraphs around them; every template has one.
+MARKERS = re.compile(r"(?i)licen[cs]e|permission|redistribut|copyright|public\s+domain|spdx|\bcc0\b")
 LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|notice)[^/]*$"
+COMMENT = re.compile(r"\s*(?:#|//|/?\*|;|--|%|<!--)")
+WORD = re.compile(r"[^\W_]")
 TERM = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
 LEAST = 0.6
 
@@ -70,6 +101,24 @@ def terms_of(text: str) -> Counter[str]:
     return Counter([*terms, *map(" ".join, zip(terms, terms[1:], strict=False))])
 
 
+def paragraph(text: str, start: int, end: int) -> tuple[int, int]:
+    """Where the paragraph around a line starts and ends: at a line without words, or between comment and code."""
+    comment = bool(COMMENT.match(text, start, end))
+
+    def goes_on(first: int, last: int) -> bool:
+        return bool(WORD.search(text, first, last)) and bool(COMMENT.match(text, first, last)) == comment
+
+    while start > 0 and goes_on(before := text.rfind("\n", 0, start - 1) + 1, start - 1):
+        start = before
+    while end < len(text):
+        after = text.find("\n", end + 1)
+        after = after if after >= 0 else len(text)
+        if not goes_on(end + 1, after):
+            break
+        end = after
+    return start, end
+
+
 class Matcher:
     """Inverted TF-IDF vectors of the templates."""
 
@@ -99,10 +148,11 @@ class Matcher:
         return sums[k] / (self._length(terms) or 1), self.names[k]
 
     def scan(self, text: str) -> tuple[float, str | None]:
-        """The best match among the lines of a text that may be notices, alone and with those next to them."""
+        """The best match among the lines of a text that may be notices, alone and with those next to them,
+        and the whole paragraphs that they stand in."""
         best: tuple[float, str | None] = (0.0, None)
         block: list[str] = []
-        last = -1
+        last = covered = -1
         for found in MARKERS.finditer(text):
             if found.start() < last:
                 continue
@@ -111,7 +161,11 @@ class Matcher:
             end = after if after >= 0 else len(text)
             block = [*block, text[start:end]] if start == last + 1 else [text[start:end]]
             last = end
-            for passage in {block[-1], "\n".join(block[-12:])}:
+            passages = {block[-1], "\n".join(block[-12:])}
+            if start > covered:
+                first, covered = paragraph(text, start, last)
+                passages.add(text[first:covered])
+            for passage in passages:
                 best = max(best, self.match(passage), key=lambda x: x[0])
         return best
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import os
+import textwrap
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -119,6 +120,15 @@ def test_licences_are_found_and_inherited(spark):
     assert scan_licenses(other).first().license is None and scan_licenses(other.limit(0)).collect() == []
 
 
+def test_wrapped_headers_and_versions():
+    for name, variants in TEMPLATES.items():
+        for text in variants:
+            for width, lead in ((80, " * "), (60, "# "), (70, "")):
+                lines = textwrap.wrap(text, width, initial_indent=lead, subsequent_indent=lead)
+                found = Matcher().scan("\n".join(["int a = 1;", "", *lines, "", "int main() { return a; }"]))
+                assert found[1] == name and found[0] > 0.9, (text, found)
+
+
 def test_every_template_matches_itself_best():
     matcher = Matcher()
     for name, texts in TEMPLATES.items():
