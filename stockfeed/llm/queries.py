@@ -7,14 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockfeed.llm.alignment import align_tokens
 from stockfeed.llm.exact_dedup import exact_duplicates
 from stockfeed.llm.language_model import score_texts
 from stockfeed.llm.mixing import mix_sources, words_taken
 from stockfeed.llm.near_dedup import near_duplicates
 from stockfeed.llm.neighbours import nearest_vectors
 from stockfeed.llm.page_text import extract_text
+from stockfeed.llm.phrases import collocations
 from stockfeed.llm.pieces import encode_documents
 from stockfeed.llm.quality import score_quality
+from stockfeed.llm.secrets import KINDS, find_secrets
 from stockfeed.llm.warc import normalise, page_records, read_records, write_archives
 from stockfeed.session import cut_lineage, run_dir
 
@@ -111,3 +114,28 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest_vectors(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: how many of each kind stand in the text as it is, and where all of them are."""
+    found = find_secrets(read(spark, data_dir, "documents"))
+    plain = F.filter("found", lambda x: x["via"] == "")
+    kinds = F.transform(plain, lambda x: x["kind"])
+    counts = [(F.size(plain) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(_span_list(plain), 256).alias("base_sha256"), _span_list(F.col("found")).alias("spans"), "unopened")
+
+
+def _span_list(found: Column) -> Column:
+    return F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations(read(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece model line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(read(spark, data_dir, "documents"), *paths)

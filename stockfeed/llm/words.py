@@ -58,6 +58,14 @@ def word_hashes(texts: Sequence[bytes], endings: bool = False) -> tuple[np.ndarr
     return hashes, counts, last
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the spans of ``data``; equal bytes hash alike wherever they stand."""
+    powers, inverses = _power_tables(len(data))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(powers[: len(data)] * (data + np.uint64(1)), dtype=np.uint64, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def chunks(texts: Sequence[bytes], size: int = CHUNK_BYTES) -> Iterator[tuple[int, Sequence[bytes]]]:
     """Consecutive texts of about ``size`` bytes together, with the place of the first."""
     start = held = 0
