@@ -30,6 +30,7 @@ ROUNDS = ((1, 1), (2, 2), (3, None))
 # fewer rare sequences to count again.
 SPARE = 8
 HELD = 1 << 22
+HELD_PHRASES = 400_000
 TEXT_BYTES = 1 << 22
 RANK_BUCKETS = 64
 
@@ -121,16 +122,16 @@ def frequent_sequences(docs: DataFrame, threshold: int = 100, longest: int = 5,
 
 
 def hash_filter(hashes: DataFrame, bits_each: int = 16, most: int = 26) -> Broadcast:
-    """Which hashes may be among those given: one bit for each value of their leading bits.
+    """Which hashes may be among those given: each of them sets the bits named by its first and its last bits.
 
     The filter has at most 2 ** ``most`` bits (8 MB). With more hashes than fit, it lets more others
     pass, which are then counted in vain; it never leaves out one of those given.
     """
     spark = hashes.sparkSession
     size = min(most, max(16, (hashes.count() * bits_each).bit_length()))
-    place = F.shiftrightunsigned("hash", 64 - size)
-    words = hashes.groupBy(F.shiftright(place, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - size}) & 63 as int))")).alias("bits"))
+    places = F.array(F.shiftrightunsigned("hash", 64 - size), F.col("hash").bitwiseAND((1 << size) - 1))
+    words = hashes.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
     table = words.toArrow()
     bits = np.zeros(1 << (size - 6), np.uint64)
     bits[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
@@ -138,9 +139,14 @@ def hash_filter(hashes: DataFrame, bits_each: int = 16, most: int = 26) -> Broad
 
 
 def _may_have(known: Broadcast, hashes: np.ndarray) -> np.ndarray:
+    """Places of the hashes that pass the filter."""
     size, bits = known.value
-    place = hashes >> np.uint64(64 - size)
-    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+    def is_set(place: np.ndarray) -> np.ndarray:
+        return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+    first = np.flatnonzero(is_set(hashes >> np.uint64(64 - size)))
+    return first[is_set(hashes[first] & np.uint64((1 << size) - 1))]
 
 
 class Summary:
@@ -280,19 +286,34 @@ def _survivors(batches: Iterable[pa.RecordBatch], threshold: int) -> Iterator[pa
 
 
 def _phrases(batches: Iterable[pa.RecordBatch], last: int, known: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Words and counts of all sequences that may be frequent, and the number of words of each language."""
+    """Words and counts of all sequences that may be frequent, and the number of words of each language.
+
+    A task adds up its counts before it gives them away, HELD_PHRASES different sequences at a time.
+    """
+    number: Counter[str] = Counter()
+    counted: Counter[int] = Counter()
+    phrases: dict[int, tuple[str, bytes, int]] = {}
+
+    def rows() -> pa.RecordBatch:
+        found = [(*phrase, counted[h]) for h, phrase in phrases.items()] + [(lang, b"", 0, n) for lang, n in number.items() if n]
+        for held in (number, counted, phrases):
+            held.clear()
+        lang, phrase, sizes, counts = zip(*found) if found else ((),) * 4
+        return pa.RecordBatch.from_arrays(
+            [pa.array(lang, pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()),
+             pa.array(counts, pa.int64())], ["lang", "phrase", "words", "count"])
+
     for words, langs in _word_chunks(batches):
-        rows: list[tuple[str, bytes, int, int]] = []
-        number = Counter()
-        for text, count in enumerate(np.bincount(words.text, minlength=len(langs)).tolist()):
-            number[langs[text]] += count
-        rows += [(lang, b"", 0, count) for lang, count in number.items() if count]
+        for lang, count in zip(langs, np.bincount(words.text, minlength=len(langs)).tolist()):
+            number[lang] += count
         for size, at, hashes in words.sequences(last, known, last):
-            _, where, counts = np.unique(hashes, return_index=True, return_counts=True)
+            hashes, where, counts = np.unique(hashes, return_index=True, return_counts=True)
             at = at[where]
-            spans = zip(words.text[at].tolist(), words.starts[at].tolist(), words.ends[at + size - 1].tolist(), counts.tolist())
-            rows += [(langs[text], b" ".join(words.data[s:e].split()), size, count) for text, s, e, count in spans]
-        lang, phrase, sizes, counts = zip(*rows) if rows else ((),) * 4
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(lang, pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()),
-             pa.array(counts, pa.int64())], ["lang", "phrase", "words", "count"])
+            spans = zip(words.text[at].tolist(), words.starts[at].tolist(), words.ends[at + size - 1].tolist())
+            for h, count, (text, start, end) in zip(hashes.tolist(), counts.tolist(), spans):
+                if h not in phrases:
+                    phrases[h] = langs[text], b" ".join(words.data[start:end].split()), size
+                counted[h] += count
+        if len(phrases) >= HELD_PHRASES:
+            yield rows()
+    yield rows()
