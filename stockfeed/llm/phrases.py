@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -116,8 +117,9 @@ def frequent_sequences(docs: DataFrame, threshold: int = 100, longest: int = 5,
             partial(_survivors, threshold=threshold), "hash long")
         found.append(cut_lineage(merged, "survivors"))
         known = hash_filter(reduce(DataFrame.unionByName, found))
-    exact = texts.mapInArrow(partial(_phrases, last=longest, known=known), "lang string, phrase string, words int, count long")
-    total = exact.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
+    exact = texts.mapInArrow(partial(_phrases, last=longest, known=known, parts=parts),
+                             "part int, lang array<string>, phrase array<string>, words array<int>, count array<long>")
+    total = exact.repartition("part").mapInArrow(_added, "lang string, phrase string, words int, count long")
     return total.filter((F.col("count") >= threshold) | (F.col("words") == 0))
 
 
@@ -285,27 +287,33 @@ def _survivors(batches: Iterable[pa.RecordBatch], threshold: int) -> Iterator[pa
     yield from left()
 
 
-def _phrases(batches: Iterable[pa.RecordBatch], last: int, known: Broadcast) -> Iterator[pa.RecordBatch]:
+def _phrases(batches: Iterable[pa.RecordBatch], last: int, known: Broadcast, parts: int) -> Iterator[pa.RecordBatch]:
     """Words and counts of all sequences that may be frequent, and the number of words of each language.
 
-    A task adds up its counts before it gives them away, HELD_PHRASES different sequences at a time.
+    A task adds up its counts before it gives them away, HELD_PHRASES different sequences at a time, as
+    one row for each partition.
     """
-    number: Counter[str] = Counter()
-    counted: Counter[int] = Counter()
-    phrases: dict[int, tuple[str, bytes, int]] = {}
+    counted: Counter[int | str] = Counter()  # by hash, and by language for all of its words
+    phrases: dict[int | str, tuple[str, bytes, int]] = {}
 
     def rows() -> pa.RecordBatch:
-        found = [(*phrase, counted[h]) for h, phrase in phrases.items()] + [(lang, b"", 0, n) for lang, n in number.items() if n]
-        for held in (number, counted, phrases):
-            held.clear()
-        lang, phrase, sizes, counts = zip(*found) if found else ((),) * 4
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lang, pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()),
-             pa.array(counts, pa.int64())], ["lang", "phrase", "words", "count"])
+        part = np.array([(crc32(h.encode()) if isinstance(h, str) else h) % parts for h in phrases], np.int32)
+        order = np.argsort(part, kind="stable")
+        lang, phrase, sizes = zip(*phrases.values()) if phrases else ((),) * 3
+        columns = (pa.array(lang, pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()),
+                   pa.array([counted[h] for h in phrases], pa.int64()))
+        some, sizes = np.unique(part, return_counts=True)
+        offsets = pa.array(np.cumsum([0, *sizes]), pa.int32())
+        counted.clear()
+        phrases.clear()
+        lists = (pa.ListArray.from_arrays(offsets, column.take(pa.array(order))) for column in columns)
+        return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *lists], ["part", "lang", "phrase", "words", "count"])
 
     for words, langs in _word_chunks(batches):
         for lang, count in zip(langs, np.bincount(words.text, minlength=len(langs)).tolist()):
-            number[lang] += count
+            if count:
+                phrases[lang] = lang, b"", 0
+                counted[lang] += count
         for size, at, hashes in words.sequences(last, known, last):
             hashes, where, counts = np.unique(hashes, return_index=True, return_counts=True)
             at = at[where]
@@ -317,3 +325,20 @@ def _phrases(batches: Iterable[pa.RecordBatch], last: int, known: Broadcast) ->
         if len(phrases) >= HELD_PHRASES:
             yield rows()
     yield rows()
+
+
+def _added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each sequence of a partition, with the sum of its counts."""
+    held: list[pa.Table] = []
+    keys = ["lang", "phrase", "words"]
+
+    def summed() -> pa.Table:
+        total = pa.concat_tables(held).group_by(keys).aggregate([("count", "sum")])
+        return total.rename_columns([*keys, "count"])
+
+    for batch in batches:
+        held.append(pa.table({name: batch.column(name).flatten() for name in (*keys, "count")}))
+        if len(held) > 1 and sum(map(len, held[1:])) > max(HELD, len(held[0])):
+            held[:] = [summed()]
+    if held:
+        yield from summed().to_batches()
