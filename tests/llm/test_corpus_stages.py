@@ -58,6 +58,22 @@ def test_one_of_each_group_of_near_copies_stays(spark, scratch_dir):
     assert {k: n for k, n in found.items() if k[0] is not None} == {(3, a + " more"): 1, (3, b): 1, (4, None): 1, (4, ""): 1}
 
 
+CLASHING = ["_path", "_Place", "_file", "_metadata", "row_number", "row_number_", "file_path", "FILE_NUMBER", "row_number_in_corpus", "score", "keep_id", "component_id", "id"]
+
+
+@pytest.mark.parametrize("stage", ["keep_good", "drop_copies", "drop_near_copies"])
+def test_columns_of_any_name_change_nothing(spark, scratch_dir, stage):
+    rows = [(i, _text(i % 30), "s") for i in range(40)]
+    plain = _written(spark, rows, f"{scratch_dir}/plain")
+    more = plain.selectExpr("*", *(f"'x' as `{name}`" for name in CLASHING))
+    more.repartition(2).write.parquet(f"{scratch_dir}/more")
+    more = spark.read.parquet(f"{scratch_dir}/more")
+    spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    found = getattr(corpus_pipeline, stage)(spark, more, scratch_dir)
+    assert found.columns == more.columns
+    assert _rows(found) == _rows(getattr(corpus_pipeline, stage)(spark, plain, scratch_dir)) and not found.isEmpty()
+
+
 def test_mix_and_pieces_take_every_row(spark, scratch_dir):
     docs = spark.createDataFrame([(i, _text(k), "s") for k, i in enumerate([None, None, 1, 1])] + [(1, _text(3), "s")], SCHEMA)
     mixed = corpus_pipeline.mix(spark, docs, scratch_dir)
