@@ -149,12 +149,13 @@ def mercedes_elements(json_captures: DataFrame, kept: bool = True) -> DataFrame:
         pages = _kept(pages, json_captures)
     parsed = pages.select(
         "capture_id",
+        F.col("url").alias("page_url"),
         "fetched_at",
         F.when(is_json_object(F.col("body")), F.from_json("body", _MERCEDES_LIST)).alias("j"),
     ).filter(F.col("j.products").isNotNull())
     return parsed.select(
-        "capture_id", "fetched_at", F.posexplode("j.products").alias("pos0", "v")
-    ).select("capture_id", "fetched_at", (F.col("pos0") + 1).alias("pos"), "v")
+        "capture_id", "page_url", "fetched_at", F.posexplode("j.products").alias("pos0", "v")
+    ).select("capture_id", "page_url", "fetched_at", (F.col("pos0") + 1).alias("pos"), "v")
 
 
 def mercedes_reasons(v: Column) -> Column:
@@ -180,6 +181,7 @@ def mercedes_records(json_captures: DataFrame, image_base: str | None = None,
     return mercedes_elements(json_captures, kept).select(
         "capture_id",
         "pos",
+        "page_url",
         "fetched_at",
         mercedes_reasons(v).alias("reasons"),
         v["code"].alias("vehicle_id"),

@@ -9,8 +9,6 @@ written by several tasks in parallel (several part files in its folder).
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +16,6 @@ from pyspark.sql import types as T
 from stockfeed.schemas import FEED_COLUMNS
 
 DEALER_DIR = "dealer"
-# Characters that Spark writes as %XX in the names of partition folders.
-ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -67,11 +63,9 @@ def write_dealer_feeds(listings: DataFrame, path: str, files_per_dealer: int = 1
 
 def empty_dealer_feeds(dealers: DataFrame, path: str) -> None:
     """Leave only the header in the feeds of dealers (dealer_name) that have no listing any more."""
-    spark = dealers.sparkSession
-    for (name,) in dealers.select("dealer_name").toLocalIterator():
-        folder = ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", name)
-        nothing = spark.createDataFrame([], FEED_SCHEMA).coalesce(1)
-        nothing.write.mode("overwrite").options(**_CSV_OPTIONS).csv(f"{path}/{DEALER_DIR}={folder}")
+    header = dealers.select(F.col("dealer_name").alias(DEALER_DIR), F.lit(",".join(FEED_COLUMNS)).alias("value")).distinct()
+    header.repartition(DEALER_DIR).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        DEALER_DIR).text(path)
 
 
 def read_dealer_feeds(spark: SparkSession, path: str) -> DataFrame:
@@ -84,11 +78,12 @@ def read_dealer_feeds(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def image_manifest(listings: DataFrame) -> DataFrame:
-    """One row per (listing row, image URL): index, URL and stored file name."""
+def image_manifest(listings: DataFrame, *more: str) -> DataFrame:
+    """One row per (listing row, image URL): index, URL and stored file name, and columns of the listing after ``more``."""
     return listings.select(
-        "source", "vehicle_id", F.posexplode("image_urls").alias("idx", "image_url")
+        *more, "source", "vehicle_id", F.posexplode("image_urls").alias("idx", "image_url")
     ).select(
+        *more,
         "source",
         "vehicle_id",
         "image_url",
