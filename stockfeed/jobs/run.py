@@ -22,6 +22,7 @@ from stockfeed.operators import json_sources as js
 from stockfeed.operators import links as lk
 from stockfeed.operators import pages as pg
 from stockfeed.schemas import FEED_COLUMNS
+from stockfeed.session import cut_lineage
 from stockfeed.sources.captures import (
     read_allowed_domains,
     read_dealer_rows,
@@ -37,7 +38,8 @@ LISTING_COLUMNS = FEED_COLUMNS + ["image_urls"]
 # Internal keys every listing row carries: where it came from and how to name it in quarantine.
 LISTING_KEYS = ["source", "capture_id", "pos", "seed_id"]
 
-PARSED_PARTS = ("json_index", "audi_parsed", "mercedes_parsed", "mercedes_details", "facts")
+# The UTC day on which a capture was fetched, in any session time zone.
+UTC_DAY = "date_from_unix_date(cast(floor(unix_micros(fetched_at) / 86400000000) as int))"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -94,9 +96,15 @@ class CaptureRun:
                  parsed: dict[str, DataFrame] | None = None,
                  dealer_rows: DataFrame | None = None, domains: DataFrame | None = None,
                  all_rules: bool = False, sources: tuple[str, ...] | None = None,
-                 kinds: tuple[str, ...] | None = None):
-        """``sources`` and ``kinds`` limit the captures before anything is parsed."""
+                 kinds: tuple[str, ...] | None = None, by_day: bool = False):
+        """``sources`` and ``kinds`` limit the captures before anything is parsed.
+
+        With ``by_day`` the run is one run for each UTC day of ``fetched_at``, all in one pass: no capture, link or
+        pair reaches into another day, and listings and quarantine have the day in ``run_day``.
+        """
         self.spark = spark
+        self.facts_written = False
+        self.within = {"run_day": F.expr(UTC_DAY)} if by_day else {}
         self.page_rules = pg.PAGE_RULES if all_rules else None
         self.data_dir = data_dir
         self._parsed = dict(parsed or {})
@@ -115,7 +123,7 @@ class CaptureRun:
                 self._parsed.update(parse_html_captures(self._html, self.page_rules))
             else:
                 self._parsed.update(parse_json_captures(self._json))
-        return self._parsed[name]
+        return self._parsed[name].withColumns(self.within)
 
     @property
     def json_index(self) -> DataFrame:
@@ -156,7 +164,7 @@ class CaptureRun:
     @cached_property
     def kept_json_ids(self) -> DataFrame:
         """Capture ids of JSON captures kept by the one-capture-per-URL rule (slim)."""
-        w = self.json_index.groupBy("url").agg(F.min(F.struct("fetched_at", "capture_id")).alias("w"))
+        w = self.json_index.groupBy("url", *self.within).agg(F.min(F.struct("fetched_at", "capture_id")).alias("w"))
         return w.select(F.col("w.capture_id").alias("capture_id"))
 
     @cached_property
@@ -166,7 +174,7 @@ class CaptureRun:
         Branches of one query share this shuffle (Spark reuses the identical exchange); jobs
         with several actions call :meth:`materialize` to parse once across them.
         """
-        return pg.kept_pages(self.facts)
+        return pg.kept_pages(self.facts, *self.within)
 
     @cached_property
     def distinct(self) -> DataFrame:
@@ -181,10 +189,9 @@ class CaptureRun:
     def materialize(self, html: bool = True, json: bool = True, sources=JSON_SOURCES) -> None:
         """Cut lineage after the single parse of each input, so every later branch (feeds,
         manifest, quarantine, reports) reads slim parsed rows instead of re-parsing."""
-        from stockfeed.session import cut_lineage
-
         if html:
-            self.kept = cut_lineage(self.kept)
+            self._parsed["facts"] = cut_lineage(self.facts.drop(*self.within))
+            self.facts_written = True
         if json and "audi" in sources:
             self.audi_records = cut_lineage(self.audi_records)
         if json and "mercedes" in sources:
@@ -212,7 +219,7 @@ class CaptureRun:
 
     @cached_property
     def mercedes_list(self) -> DataFrame:
-        return js.mercedes_list_map(self.mercedes_records)
+        return js.mercedes_list_map(self.mercedes_records, *self.within)
 
     @cached_property
     def mercedes_enriched(self) -> DataFrame:
@@ -221,11 +228,11 @@ class CaptureRun:
 
     @cached_property
     def mercedes_first_details(self) -> DataFrame:
-        return js.first_details(self.mercedes_details)
+        return js.first_details(self.mercedes_details, *self.within)
 
     @cached_property
     def mercedes_joined(self) -> DataFrame:
-        return js.list_detail_join(self.mercedes_list, self.mercedes_details)
+        return js.list_detail_join(self.mercedes_list, self.mercedes_details, *self.within)
 
     @cached_property
     def mercedes_listings(self) -> DataFrame:
@@ -244,16 +251,16 @@ class CaptureRun:
 
     @cached_property
     def detail_links(self) -> DataFrame:
-        return lk.detail_links(self.kept)
+        return lk.detail_links(self.kept, *self.within)
 
     def linked(self, recs: DataFrame) -> DataFrame:
         """Records whose page URL is a detail link of a kept list page of the same seed."""
-        links = self.detail_links.select("source", "seed_id", F.col("link").alias("url")).distinct()
-        return recs.join(links, ["source", "seed_id", "url"], "left_semi")
+        links = self.detail_links.select("source", "seed_id", F.col("link").alias("url"), *self.within).distinct()
+        return recs.withColumns(self.within).join(links, ["source", "seed_id", "url", *self.within], "left_semi")
 
     # ------------------------------------------------------------------ listings
     def listings(self, source: str, linked_only: bool = True) -> DataFrame:
-        """Listing rows of one source with keys: source, capture_id, pos, seed_id + 31 columns."""
+        """Listing rows of one source with keys: source, capture_id, pos, seed_id (run_day) + 31 columns."""
         if source == "audi":
             df = self.audi_records.filter(F.size("reasons") == 0)
         elif source == "mercedes":
@@ -265,7 +272,7 @@ class CaptureRun:
             if linked_only:
                 df = self.linked(df)
             df = df.withColumn("pos", F.lit(None).cast("int"))
-        return df.select(*LISTING_KEYS, *LISTING_COLUMNS)
+        return df.withColumns(self.within).select(*LISTING_KEYS, *self.within, *LISTING_COLUMNS)
 
     def all_listings(self, sources=SOURCES) -> DataFrame:
         """Linked listing rows of the sources, with and without a dealer name."""
@@ -286,7 +293,7 @@ class CaptureRun:
     def capture_validation(self) -> DataFrame:
         """Captures that cannot be read, with the first failing check as the reason."""
         jv = self.json_index.select(
-            F.lit("json_captures").alias("table"), "source", "kind", "url", "reason", "capture_id"
+            F.lit("json_captures").alias("table"), "source", "kind", "url", "reason", "capture_id", *self.within
         )
         detail = F.col("kind") == "detail"
         missing_script = (
@@ -299,42 +306,47 @@ class CaptureRun:
             .when(F.col("truncated"), F.lit("truncated_html"))
             .when(missing_script, F.lit("missing_script"))
         )
-        checks = pg.distinct_pages(pg.page_checks(self._html)) if self._html is not None else self.distinct
+        if self._html is None or self.facts_written:
+            checks = self.distinct
+        else:
+            checks = pg.distinct_pages(pg.page_checks(self._html)).withColumns(self.within)
         hv = checks.select(
             F.lit("html_captures").alias("table"), "source", "kind", "url",
-            hreason.alias("reason"), "capture_id",
+            hreason.alias("reason"), "capture_id", *self.within,
         )
         return jv.unionByName(hv).filter(F.col("reason").isNotNull())
 
     def audi_record_quarantine(self) -> DataFrame:
         return self.audi_records.filter(F.size("reasons") > 0).select(
-            "capture_id", "pos", "vehicle_id", "reasons"
+            "capture_id", "pos", "vehicle_id", "reasons", *self.within
         )
 
     def mercedes_record_quarantine(self) -> DataFrame:
         return self.mercedes_records.filter(F.size("reasons") > 0).select(
-            "capture_id", "pos", "vehicle_id", "reasons"
+            "capture_id", "pos", "vehicle_id", "reasons", *self.within
         )
 
     def quarantine_all(self, sources=SOURCES, no_dealer: DataFrame | None = None) -> DataFrame:
         """Every quarantined page and record of a run: level, source, ids and reasons."""
         pages = self.capture_validation().filter(F.col("source").isin(*sources)).select(
             F.lit("page").alias("level"), "source", "capture_id",
-            F.lit(None).cast("int").alias("pos"), F.array("reason").alias("reasons"),
+            F.lit(None).cast("int").alias("pos"), F.array("reason").alias("reasons"), *self.within,
         )
         parts = [pages]
         if "audi" in sources:
             parts.append(self.audi_record_quarantine().select(
-                F.lit("record").alias("level"), F.lit("audi").alias("source"), "capture_id", "pos", "reasons"))
+                F.lit("record").alias("level"), F.lit("audi").alias("source"), "capture_id", "pos", "reasons",
+                *self.within))
         if "mercedes" in sources:
             parts.append(self.mercedes_record_quarantine().select(
-                F.lit("record").alias("level"), F.lit("mercedes").alias("source"), "capture_id", "pos", "reasons"))
+                F.lit("record").alias("level"), F.lit("mercedes").alias("source"), "capture_id", "pos", "reasons",
+                *self.within))
         nd = self.no_dealer_rows(sources) if no_dealer is None else no_dealer
         parts.append(nd.select(
             F.lit("record").alias("level"), "source", "capture_id", "pos",
-            F.array(F.lit("no_dealer")).alias("reasons")))
+            F.array(F.lit("no_dealer")).alias("reasons"), *self.within))
         q = _union(parts)
-        return q.groupBy("level", "capture_id", "pos").agg(
+        return q.groupBy("level", "capture_id", "pos", *self.within).agg(
             F.first("source").alias("source"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("reasons")))).alias("reasons"),
-        ).select("level", "source", "capture_id", "pos", "reasons")
+        ).select("level", "source", "capture_id", "pos", "reasons", *self.within)

@@ -219,17 +219,17 @@ MERCEDES_LIST_COLUMNS = [
 ]
 
 
-def mercedes_list_map(records: DataFrame) -> DataFrame:
-    """One partial listing per code: the latest list record (fetch time, capture id, position).
+def mercedes_list_map(records: DataFrame, *within: str) -> DataFrame:
+    """One partial listing per code (and value of ``within``): the latest list record (fetch time, capture id, position).
 
     ``records`` are :func:`mercedes_records` rows; those with reasons are left out.
     """
     recs = records.filter(F.size("reasons") == 0)
-    latest = recs.groupBy("vehicle_id").agg(
+    latest = recs.groupBy("vehicle_id", *within).agg(
         F.max_by(F.struct(*MERCEDES_LIST_COLUMNS[1:], "capture_id", "pos", "fetched_at"),
                  F.struct("fetched_at", "capture_id", "pos")).alias("r")
     )
-    return latest.select("vehicle_id", "r.*")
+    return latest.select("vehicle_id", *within, "r.*")
 
 
 def car_id_from_url(url: Column) -> Column:
@@ -253,24 +253,24 @@ def mercedes_detail_rows(json_captures: DataFrame) -> DataFrame:
     )
 
 
-def first_details(detail_rows: DataFrame) -> DataFrame:
-    """Registration and dealer comments of the first parsable detail per car id."""
+def first_details(detail_rows: DataFrame, *within: str) -> DataFrame:
+    """Registration and dealer comments of the first parsable detail per car id (and value of ``within``)."""
     d = detail_rows.filter(F.col("parse_ok") & F.col("car_id").isNotNull())
-    first = d.groupBy("car_id").agg(
+    first = d.groupBy("car_id", *within).agg(
         F.min_by(F.struct("rego", "comments", "fetched_at", "capture_id"),
                  F.struct("fetched_at", "capture_id")).alias("r")
     )
-    return first.select("car_id", "r.rego", "r.comments", "r.fetched_at",
+    return first.select("car_id", *within, "r.rego", "r.comments", "r.fetched_at",
                         F.col("r.capture_id").alias("detail_capture_id"))
 
 
-def list_detail_join(list_map: DataFrame, detail_rows: DataFrame) -> DataFrame:
-    """Inner join of list records and first details on car id; only complete pairs remain."""
-    det = first_details(detail_rows).select(
-        F.col("car_id").alias("vehicle_id"), "rego", "comments",
+def list_detail_join(list_map: DataFrame, detail_rows: DataFrame, *within: str) -> DataFrame:
+    """Inner join of list records and first details on car id (and ``within``); only complete pairs remain."""
+    det = first_details(detail_rows, *within).select(
+        F.col("car_id").alias("vehicle_id"), *within, "rego", "comments",
         F.col("fetched_at").alias("detail_fetched_at"),
     )
-    return list_map.join(det, "vehicle_id", "inner")
+    return list_map.join(det, ["vehicle_id", *within], "inner")
 
 
 def mercedes_dealers(dealer_dim_last: DataFrame) -> DataFrame:

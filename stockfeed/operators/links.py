@@ -15,12 +15,12 @@ from stockfeed.session import broadcast_if_small, cut_lineage
 JLR = ("jaguar", "landrover")
 
 
-def _explode_rule(facts: DataFrame, rule: str) -> DataFrame:
+def _explode_rule(facts: DataFrame, rule: str, *more: str) -> DataFrame:
     return facts.select(
-        "capture_id", "source", "kind", "url", "seed_id",
+        "capture_id", "source", "kind", "url", "seed_id", *more,
         F.explode(rule_matches(F.col("matches"), rule)).alias("m"),
     ).select(
-        "capture_id", "source", "kind", "url", "seed_id",
+        "capture_id", "source", "kind", "url", "seed_id", *more,
         F.col("m.attr").alias("href"), F.col("m.pos").alias("pos"),
     )
 
@@ -39,12 +39,12 @@ def resolve_links(facts: DataFrame) -> DataFrame:
     )
 
 
-def detail_links(list_facts: DataFrame) -> DataFrame:
-    """Vehicle detail links of list pages by their source's rule, resolved, seed carried."""
-    d = _explode_rule(list_facts.filter(F.col("kind") == "list"), "detail_link")
+def detail_links(list_facts: DataFrame, *more: str) -> DataFrame:
+    """Vehicle detail links of list pages by their source's rule, resolved, seed and the columns ``more`` carried."""
+    d = _explode_rule(list_facts.filter(F.col("kind") == "list"), "detail_link", *more)
     return d.select(
         "source", F.col("url").alias("page_url"), "seed_id", "href",
-        resolve_url(F.col("url"), F.col("href")).alias("link"), "capture_id", "pos",
+        resolve_url(F.col("url"), F.col("href")).alias("link"), "capture_id", "pos", *more,
     )
 
 

@@ -125,15 +125,15 @@ def distinct_pages(facts: DataFrame) -> DataFrame:
     return facts.dropDuplicates(["capture_id"])
 
 
-def kept_pages(facts: DataFrame) -> DataFrame:
-    """One row per URL: the earliest fetch, ties to the lowest capture id.
+def kept_pages(facts: DataFrame, *within: str) -> DataFrame:
+    """One row per URL (and value of the columns ``within``): the earliest fetch, ties to the lowest capture id.
 
     A single shuffle of the slim facts grouped by url; no separate winner table is joined.
     """
-    cols = [c for c in facts.columns if c != "url"]
-    return facts.groupBy("url").agg(
-        F.min_by(F.struct(*cols), F.struct("fetched_at", "capture_id")).alias("r")
-    ).select("url", "r.*")
+    keys = ["url", *within]
+    return facts.groupBy(*keys).agg(
+        F.min_by(F.struct(*(c for c in facts.columns if c not in keys)), F.struct("fetched_at", "capture_id")).alias("r")
+    ).select(*keys, "r.*")
 
 
 # --------------------------------------------------------------------------- lookups
