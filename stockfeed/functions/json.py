@@ -1,4 +1,4 @@
-"""JSON text helpers: strict object check."""
+"""JSON text helpers: strict object check, and numbers as they are written."""
 
 from __future__ import annotations
 
@@ -17,3 +17,15 @@ def is_json_object(text: Column) -> Column:
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
     parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", strict)
     return F.coalesce(text.rlike(r"^\s*\{") & (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark), F.lit(False))
+
+
+# What stands before the next number (text values as a whole, and all between them), and the number.
+NUMBER_PATTERN = r'\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\[\s\S])*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
+def numbers_as_text(json: Column) -> Column:
+    """The same JSON with every number as a text value, which keeps its spelling when it is read.
+
+    Read as text, the number 12.50 would come out as 12.5 and 12345678.5 as 1.23456785E7.
+    """
+    return F.regexp_replace(json, NUMBER_PATTERN, '$1"$2"')

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from stockfeed.functions import fields as fx
 from stockfeed.functions import markup
-from stockfeed.functions.json import is_json_object
+from stockfeed.functions.json import is_json_object, numbers_as_text
 from stockfeed.jobs.run import HTML_SOURCES, LISTING_COLUMNS, SOURCES, CaptureRun
 from stockfeed.operators import dealers as dl
+from stockfeed.operators import html_sources as hs
 from stockfeed.operators import json_sources as js
 from stockfeed.operators import links as lk
 from stockfeed.operators import pages as pg
-from stockfeed.schemas import FEED_COLUMNS, JSONLD_VEHICLE
+from stockfeed.schemas import FEED_COLUMNS
 from stockfeed.session import run_dir
 from stockfeed.sinks.feed import (
     DEALER_DIR,
@@ -292,7 +293,7 @@ def offsite_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def jsonld_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """First JSON-LD block of each page and its vehicle fields as text."""
     d = _scripts_of(spark, data_dir)
-    j = F.when(F.col("jsonld_ok"), F.from_json("jsonld", JSONLD_VEHICLE))
+    j = F.when(F.col("jsonld_ok"), hs.jsonld_fields(F.col("jsonld")))
     return d.select(
         F.col("jsonld").alias("block"),
         *[j[c].alias(c) for c in ["sku", "name", "description", "itemCondition", "model", "color",
@@ -338,7 +339,7 @@ def embedded_dealer_json(spark: SparkSession, data_dir: str) -> DataFrame:
     from stockfeed.schemas import EMBEDDED_DEALER
 
     d = _scripts_of(spark, data_dir, ("bmw",), ("detail",))
-    e = F.when(F.col("dealer_ok"), F.from_json(F.trim(F.col("script7")), EMBEDDED_DEALER))
+    e = F.when(F.col("dealer_ok"), F.from_json(numbers_as_text(F.trim(F.col("script7"))), EMBEDDED_DEALER))
     return d.select(
         e["name"].alias("name"), e["streetAddress"].alias("streetAddress"),
         e["address"]["addressLocality"].alias("addressLocality"),

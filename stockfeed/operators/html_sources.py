@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockfeed.functions import fields as fx
+from stockfeed.functions.json import numbers_as_text
 from stockfeed.operators.dealers import attach_seed_dealers
 from stockfeed.operators.pages import (
     JLR,
@@ -54,7 +55,7 @@ def _images(source_col: Column, key: Column, image_bases: dict | None) -> tuple[
 
 
 def jsonld_fields(block: Column) -> Column:
-    return F.from_json(block, JSONLD_VEHICLE)
+    return F.from_json(numbers_as_text(block), JSONLD_VEHICLE)
 
 
 def jlr_records(detail_facts: DataFrame, seed_plan: DataFrame, image_bases: dict | None = None) -> DataFrame:
@@ -90,7 +91,7 @@ def bmw_records(detail_facts: DataFrame, image_bases: dict | None = None) -> Dat
     d = detail_facts.filter(
         (F.col("source") == "bmw") & (F.col("kind") == "detail") & F.col("datalayer_ok") & F.col("dealer_ok")
     ).withColumn("D", datalayer_fields(F.col("datalayer"))).withColumn(
-        "E", F.from_json(F.trim(F.col("script7")), EMBEDDED_DEALER)
+        "E", F.from_json(numbers_as_text(F.trim(F.col("script7"))), EMBEDDED_DEALER)
     )
     D, E = F.col("D"), F.col("E")
     urls, images = _images(F.col("source"), D["vin"], image_bases)

@@ -11,15 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockfeed.functions import fields as fx
-from stockfeed.functions.json import is_json_object
+from stockfeed.functions.json import is_json_object, numbers_as_text
 from stockfeed.schemas import AUDI_VEHICLE, MERCEDES_DETAIL, MERCEDES_PRODUCT
 from stockfeed.sources.captures import kept_captures
 
-# Audi vehicle schema with the dealer coordinates kept as raw JSON values (variant), so the
-# address object writes numbers as numbers.
-_AUDI_LIST = "struct<vehicleBasic: array<" + AUDI_VEHICLE.replace(
-    "geoLocation: struct<lat: string, lon: string>", "geoLocation: struct<lat: variant, lon: variant>"
-) + ">>"
+_AUDI_LIST = f"struct<vehicleBasic: array<{AUDI_VEHICLE}>>"
+# The dealer coordinates once more as raw JSON values, so the address object writes numbers as numbers.
+_AUDI_PLACES = "struct<vehicleBasic: array<struct<dealer: struct<geoLocation: struct<lat: variant, lon: variant>>>>>"
 _MERCEDES_LIST = f"struct<products: array<{MERCEDES_PRODUCT}>>"
 
 MERCEDES_PDP_BASE = "https://www.mb-shop.example/en-au/shop/vehicle/pdp"
@@ -48,7 +46,7 @@ def _kept(pages: DataFrame, json_captures: DataFrame) -> DataFrame:
 
 
 def audi_elements(json_captures: DataFrame, kept: bool = True) -> DataFrame:
-    """One row per vehicleBasic element of parsable audi list pages: ``v`` plus keys.
+    """One row per vehicleBasic element of parsable audi list pages: ``v``, its dealer's ``place`` and keys.
 
     With ``kept`` only pages kept by the one-capture-per-URL rule are read.
     """
@@ -59,14 +57,19 @@ def audi_elements(json_captures: DataFrame, kept: bool = True) -> DataFrame:
         "capture_id",
         "url",
         "fetched_at",
-        F.when(is_json_object(F.col("body")), F.from_json("body", _AUDI_LIST)).alias("j"),
+        F.when(is_json_object(F.col("body")), F.from_json(numbers_as_text(F.col("body")), _AUDI_LIST)).alias("j"),
+        F.from_json("body", _AUDI_PLACES)["vehicleBasic"].alias("places"),
     ).filter(F.col("j.vehicleBasic").isNotNull())
     return parsed.select(
         "capture_id",
         F.col("url").alias("page_url"),
         "fetched_at",
+        "places",
         F.posexplode("j.vehicleBasic").alias("pos0", "v"),
-    ).select("capture_id", "page_url", "fetched_at", (F.col("pos0") + 1).alias("pos"), "v")
+    ).select(
+        "capture_id", "page_url", "fetched_at", (F.col("pos0") + 1).alias("pos"), "v",
+        F.get("places", F.col("pos0"))["dealer"]["geoLocation"].alias("place"),
+    )
 
 
 def audi_reasons(v: Column) -> Column:
@@ -84,15 +87,13 @@ def audi_records(json_captures: DataFrame, image_base: str | None = None, kept:
     """Every audi vehicle element as a listing record plus ``reasons`` (empty when mappable)."""
     base = image_base or fx.default_image_base("audi")
     v = F.col("v")
-    geo = v["dealer"]["geoLocation"]
+    geo, place = v["dealer"]["geoLocation"], F.col("place")
     vehicle_id = F.coalesce(v["decodedCarId"], F.lit(NO_VEHICLE_ID))
     image_urls = fx.head_images(F.transform(v["pictures"], lambda p: p["url"]))
-    lat_text = geo["lat"].cast("string")
-    lon_text = geo["lon"].cast("string")
     address = F.to_json(
         F.struct(
-            geo["lat"].alias("latitude"),
-            geo["lon"].alias("longitude"),
+            place["lat"].alias("latitude"),
+            place["lon"].alias("longitude"),
             F.coalesce(v["dealer"]["city"], F.lit("")).alias("city"),
             F.lit("").alias("region"),
             F.lit("Australia").alias("country"),
@@ -130,8 +131,8 @@ def audi_records(json_captures: DataFrame, image_base: str | None = None, kept:
         F.coalesce(v["bodyType"]["description"], F.lit("")).alias("body_style"),
         F.coalesce(v["driveType"]["description"], F.lit("")).alias("drivetrain"),
         F.lit("").alias("availability"),
-        lat_text.alias("latitude"),
-        lon_text.alias("longitude"),
+        geo["lat"].alias("latitude"),
+        geo["lon"].alias("longitude"),
         address.alias("Address"),
         *fx.hosted_image_columns(image_urls, vehicle_id, base),
         image_urls.alias("image_urls"),
@@ -151,7 +152,7 @@ def mercedes_elements(json_captures: DataFrame, kept: bool = True) -> DataFrame:
         "capture_id",
         F.col("url").alias("page_url"),
         "fetched_at",
-        F.when(is_json_object(F.col("body")), F.from_json("body", _MERCEDES_LIST)).alias("j"),
+        F.when(is_json_object(F.col("body")), F.from_json(numbers_as_text(F.col("body")), _MERCEDES_LIST)).alias("j"),
     ).filter(F.col("j.products").isNotNull())
     return parsed.select(
         "capture_id", "page_url", "fetched_at", F.posexplode("j.products").alias("pos0", "v")
@@ -241,7 +242,7 @@ def mercedes_detail_rows(json_captures: DataFrame) -> DataFrame:
     """Every mercedes detail response parsed once: car id, strict parse flag, rego, comments."""
     d = json_captures.filter((F.col("source") == "mercedes") & (F.col("kind") == "detail"))
     ok = is_json_object(F.col("body"))
-    j = F.when(ok, F.from_json("body", MERCEDES_DETAIL))
+    j = F.when(ok, F.from_json(numbers_as_text(F.col("body")), MERCEDES_DETAIL))
     return d.select(
         "capture_id",
         "url",

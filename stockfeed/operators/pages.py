@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockfeed.functions import markup
-from stockfeed.functions.json import is_json_object
+from stockfeed.functions.json import is_json_object, numbers_as_text
 from stockfeed.operators.elements import Rule, Step, extract_elements, rule_matches
 
 JLR = ("jaguar", "landrover")
@@ -170,4 +170,4 @@ def comment_texts(matches: Column) -> Column:
 
 
 def datalayer_fields(payload: Column) -> Column:
-    return F.from_json(payload, "map<string, string>")
+    return F.from_json(numbers_as_text(payload), "map<string, string>")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockfeed.functions import fields as fx
 from stockfeed.functions import markup
-from stockfeed.functions.json import is_json_object
+from stockfeed.functions.json import is_json_object, numbers_as_text
 from stockfeed.jobs.coverage import list_page_coverage
 from stockfeed.sinks.feed import FEED_SCHEMA, empty_dealer_feeds, read_dealer_feeds, write_dealer_feeds
 
@@ -28,6 +28,17 @@ def test_one_json_object(spark):
     assert wrong == []
 
 
+def test_numbers_keep_their_spelling(spark):
+    number_texts = ["12.50", "12345678.5", "-0.0", "1E+5", "100", "12345678901234567890.10"]
+    long = 'é\\" 7 \\\\' * 20_000
+    body = '{"a": [' + ", ".join(number_texts) + '], "b": "no 5, \\"6\\" -", "1": {"c":7.10,"d":null,"e":true}, "f": "' + long + '", "g": 3.0}'
+    fields = "a array<string>, b string, `1` struct<c string, d string, e string>, f string, g string"
+    df = spark.createDataFrame([(body,), (None,)], "t string")
+    found = df.select(F.from_json(numbers_as_text(F.col("t")), fields).alias("j")).first().j
+    assert found.a == number_texts and found.b == 'no 5, "6" -' and tuple(found["1"]) == ("7.10", None, "true")
+    assert found.f == json.loads(f'"{long}"') and found.g == "3.0"
+
+
 def test_typed_price_trims_all_white_space(spark):
     df = spark.createDataFrame([("\t12.50\n",), (" ",), ("N/A",)], "t string")
     assert [r[0] and str(r[0]) for r in df.select(fx.typed_price(F.col("t"))).collect()] == ["12.50", None, None]
