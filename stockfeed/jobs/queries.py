@@ -27,6 +27,7 @@ from stockfeed.sinks.feed import (
     write_quarantine,
 )
 from stockfeed.sources.captures import capture_dedupe as _capture_dedupe
+from stockfeed.sources.captures import read_html_captures
 
 FEED_OUT = FEED_COLUMNS + ["source"]
 
@@ -243,7 +244,7 @@ def dealer_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_page_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept jaguar/landrover/autosports page with its seed dealer row's columns."""
     r = CaptureRun(spark, data_dir)
-    pages = r.kept.filter(F.col("source").isin("jaguar", "landrover", "autosports")).select(
+    pages = r.kept_keys.filter(F.col("source").isin("jaguar", "landrover", "autosports")).select(
         "source", "url", "seed_id", "capture_id"
     )
     j = dl.attach_seed_dealers(pages, r.seed_plan)
@@ -400,37 +401,41 @@ def price_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, page_url, seed_id, href, link, capture_id, pos of kept list pages."""
-    return CaptureRun(spark, data_dir, kinds=("list",)).detail_links
+    return _list_pages(spark, data_dir).detail_links
 
 
 def next_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, page_url, seed_id, href, next_url, capture_id, pos of kept list pages."""
-    return lk.next_page_links(CaptureRun(spark, data_dir, kinds=("list",)).kept)
+    return lk.next_page_links(_list_pages(spark, data_dir).kept)
 
 
 def vehicles_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, url, seed_id, capture_id, links, distinct_links per kept list page."""
-    return lk.vehicles_per_page(CaptureRun(spark, data_dir, kinds=("list",)).kept)
+    return lk.vehicles_per_page(_list_pages(spark, data_dir).kept)
+
+
+def _list_pages(spark: SparkSession, data_dir: str) -> CaptureRun:
+    """The captured list pages, which are all that a crawl has to parse."""
+    return CaptureRun(spark, data_dir, kinds=("list",))
 
 
 def frontier_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, url, kind, seed_ids, found_on of on-site links not captured yet."""
-    r = CaptureRun(spark, data_dir)
-    return lk.frontier_step(r.kept, r.html, r.domains)
+    r = _list_pages(spark, data_dir)
+    return lk.frontier_step(r.kept, read_html_captures(spark, data_dir), r.domains)
 
 
 def crawl_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, seed_url, url, kind, depth of every captured page reached from a seed."""
     r = CaptureRun(spark, data_dir)
-    r.materialize(json=False)
-    return lk.crawl_to_fixpoint(r.kept, r.seed_plan, r.domains)
+    return lk.crawl_to_fixpoint(_list_pages(spark, data_dir).kept, r.seed_plan, r.domains, pages=r.kept_keys)
 
 
 def unreached_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """source, url, problem ('orphan' / 'missing'), seed_id."""
     r = CaptureRun(spark, data_dir)
-    links = r.detail_links
-    details = r.kept.filter((F.col("kind") == "detail") & F.col("source").isin(*HTML_SOURCES)).select(
+    links = _list_pages(spark, data_dir).detail_links
+    details = r.kept_keys.filter((F.col("kind") == "detail") & F.col("source").isin(*HTML_SOURCES)).select(
         "source", "url", "seed_id"
     )
     linked = links.select("source", "seed_id", F.col("link").alias("url")).distinct()

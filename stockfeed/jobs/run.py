@@ -176,6 +176,11 @@ class CaptureRun:
         """
         return pg.kept_pages(self.facts, *self.within)
 
+    @cached_property
+    def kept_keys(self) -> DataFrame:
+        """Keys of the pages in :attr:`kept`, from the key columns alone: no markup is read or parsed."""
+        return pg.kept_pages(self._html.select(*pg.FACT_KEYS))
+
     @cached_property
     def distinct(self) -> DataFrame:
         """Page facts, one row per distinct capture id."""

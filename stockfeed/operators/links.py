@@ -127,14 +127,16 @@ def frontier_step(kept_facts: DataFrame, html_captures: DataFrame, allowed_domai
 
 
 def crawl_to_fixpoint(kept_facts: DataFrame, seeds: DataFrame, allowed_domains: DataFrame,
-                      method: str = "auto") -> DataFrame:
+                      method: str = "auto", pages: DataFrame | None = None) -> DataFrame:
     """Breadth-first crawl over captured pages from the seeds until a round reaches nothing new.
 
+    ``kept_facts`` needs the list pages only if ``pages`` has the source, url and kind of all captured pages.
+
     The edge table (list page -> on-site link that has a capture, with the target's kind) is
     built and written once; :func:`crawl_depths` then gives every (seed, page) its smallest
     depth.
     """
-    pages = kept_facts.select("source", "url", "kind")
+    pages = (kept_facts if pages is None else pages).select("source", "url", "kind")
     edges = cut_lineage(
         crawl_candidates(kept_facts, allowed_domains)
         .select("source", F.col("page_url").alias("from_url"), "url")
