@@ -35,6 +35,14 @@ MARKS = frozenset(
 )
 #: Words before a mark that say what a container has or lacks, not what it is.
 ABOUT = frozenset("has with no without".split())
+#: Words behind a mark that only name a part or shape; any other word there makes it a name for something else (share-price).
+SHAPES = frozenset(
+    "area articles bar block body box button buttons by center column container content count form group head heading icon icons "
+    "inner item items layer left link links list main media message module outer overlay pane panel post posts right row section "
+    "signup slot stories story text this thread title top unit wrap wrapper zone".split()
+)
+#: Text of the article itself, whose ids are often made from its words.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre figure table".split())
 #: Elements that a new one of the same kind ends.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -43,12 +51,26 @@ ENDED_BY = {
 IN_P = BLOCKS | {"form"} | DROPPED - {"script", "noscript", "template", "object", "iframe", "button", "select", "textarea", "input", "svg"}
 
 _RAW = "script|style|textarea|title|iframe|noscript|template"
-TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-z][^<>]*\Z",
-    re.I | re.S,
-)
-NAMED = re.compile(r"""(?:^|\s)(class|id|role|hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+QUOTED, PLAIN = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+""", "[^<>]*+"
+
+
+def _token(inside: str, *more: str) -> re.Pattern[str]:
+    """Comments, elements whose content is not markup, tags and declarations; ``inside`` is what a tag holds before its end."""
+    return re.compile(
+        "|".join((
+            r"<!--.*?(?:-->|\Z)",
+            rf"<(?P<raw>{_RAW})(?=[\s/>]){inside}>.*?(?:</(?P=raw)\s*>|\Z)",
+            rf"<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>{inside})>",
+            r"<[!?/][^>]*(?:>|\Z)",
+            *more,
+        )),
+        re.I | re.S,
+    )
+
+
+TOKEN, BROKEN_TOKEN = _token(QUOTED), _token(PLAIN, r"<[a-z][^<>]*")
+START = re.compile(r"<(?=[a-z/!?])", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++))?+|"[^"]*+"|'[^']*+'""")
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -67,7 +89,7 @@ def is_dropped(tag: str, rest: str) -> bool:
     """Whether an element is none of the article's by its tag, or hidden."""
     if tag in DROPPED:
         return True
-    for name, value in NAMED.findall(rest) if rest else ():
+    for name, value in ATTRIBUTE.findall(rest) if rest else ():
         name = name.lower()
         if name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower():
             return True
@@ -78,14 +100,23 @@ def is_doubtful(tag: str, rest: str) -> bool:
     """Whether an element is a form or has a mark, which the wrapper of a whole page may have too."""
     if tag == "form":
         return True
-    for name, value in NAMED.findall(rest) if rest else ():
-        for label in value.strip("\"'").split() if name.lower() in ("class", "id", "role") else ():
+    judged = ("class", "role") if tag in PROSE else ("class", "id", "role")
+    for name, value in ATTRIBUTE.findall(rest) if rest else ():
+        for label in value.strip("\"'").split() if name.lower() in judged else ():
             words = [x.lower() for x in WORDS.findall(label)]
-            if not MARKS.isdisjoint(words) and words[0] not in ABOUT:
+            while len(words) > 1 and words[-1] in SHAPES:
+                words.pop()
+            if words and words[-1] in MARKS and words[0] not in ABOUT and (tag not in PROSE or len(words) == 1):
                 return True
     return False
 
 
+def in_article(element: Element | None) -> bool:
+    while element and element.tag != "article":
+        element = element.parent
+    return element is not None
+
+
 def without_extras(elements: list[Element], kept: Element | None) -> list[Element]:
     """Take out the doubtful elements, but for those with most of the page's unlinked text or with ``kept`` in them.
 
@@ -120,8 +151,28 @@ def without_extras(elements: list[Element], kept: Element | None) -> list[Elemen
     return found
 
 
+def tokens(page: str) -> Iterator[re.Match[str]]:
+    """The tokens of a page in order.
+
+    A tag without an end, mostly for want of a quotation mark, is looked for up to the end of the page. That
+    happens once; from there on tags end at the next bracket, wherever quotation marks stand.
+    """
+    pattern, at = TOKEN, 0
+    while start := START.search(page, at):
+        token = pattern.match(page, start.start())
+        if not token:
+            pattern = BROKEN_TOKEN
+            token = pattern.match(page, start.start())
+        if token:
+            yield token
+        at = token.end() if token else start.end()
+
+
 def parse(page: str) -> list[Element]:
-    """The elements of a page in order, without those that are dropped; the first one is the root."""
+    """The elements of a page in order, without those that are dropped; the first one is the root.
+
+    The header of the page goes, that of an article stays, since it holds the title.
+    """
     root = Element("html", None)
     elements, here, at = [root], root, 0
     opening = None
@@ -136,7 +187,7 @@ def parse(page: str) -> list[Element]:
             found = found.parent
         return found.parent or here
 
-    for token in TOKEN.finditer(page):
+    for token in tokens(page):
         if token.start() > at and not skipped:
             here.parts.append(html.unescape(page[at : token.start()]))
         at, tag, ends = token.end(), (token["tag"] or "").lower(), bool(token["end"])
@@ -158,7 +209,8 @@ def parse(page: str) -> list[Element]:
                 continue
             doubtful = tag != "body" and not first and is_doubtful(tag, token["rest"])
             empty = tag in VOID or token["rest"].endswith("/")
-            if tag != "body" and not first and is_dropped(tag, token["rest"]) or doubtful and empty:
+            dropped = is_dropped(tag, token["rest"]) and not (tag == "header" and in_article(here))
+            if tag != "body" and not first and dropped or doubtful and empty:
                 here.parts.append(" ")
                 if not empty:
                     skipped, depth = tag, 1

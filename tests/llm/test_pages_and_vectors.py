@@ -6,8 +6,10 @@ import gzip
 import hashlib
 import os
 import textwrap
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from stockfeed.llm.licenses import TEMPLATES, Matcher, scan_licenses
@@ -46,6 +48,30 @@ def test_wrappers_and_teasers_do_not_hide_the_article():
     assert main_text(f"<body><div>{report}</div>{teaser}</body>") == want
 
 
+def test_names_made_from_the_article_do_not_hide_its_text():
+    parts = [f"Part {i} of the report says at some length what happened on that day in the town." for i in range(4)]
+    for element, text in (
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ('<h2 id="comments">Comments on the plan</h2>', "Comments on the plan"),
+        ('<p title="the hidden valley">A valley.</p>', "A valley."),
+        ("<p data-x='class=\"ad\" hidden'>A quote.</p>", "A quote."),
+        ('<div class="share-price">The share costs 5 dollars.</div>', "The share costs 5 dollars."),
+        ("<header><h1>The title</h1></header>", "The title"),
+    ):
+        page = f"<body><header><h1>The site</h1></header><article>{element}{''.join(f'<p>{x}</p>' for x in parts)}</article></body>"
+        assert main_text(page) == "\n".join([text, *parts])
+    for extra in ('<p class="ad">Buy!</p>', '<div class="share-buttons">Share</div>', '<div id="comment-list"><p>Nice.</p></div>', "<p hidden>x</p>", '<p style="x:y;display: none">x</p>'):
+        assert main_text(f"<article>{''.join(f'<p>{x}</p>' for x in parts)}{extra}</article>") == "\n".join(parts)
+
+
+@pytest.mark.parametrize("piece", ["<a x ", "<a x='", "<a x=\"'", "<", "<!", "</", "<p><a x", "<script>", "<title ", "<a 'b' \"c"])
+def test_long_broken_pages_are_read_at_once(piece):
+    start = time.monotonic()
+    for end in ("", ">", "'>", '">'):
+        main_text("<p>text</p>" + piece * (500_000 // len(piece)) + end)
+    assert time.monotonic() - start < 30
+
+
 def test_extract_text_keeps_every_row(spark):
     rows = [(1, "u", "<p>a</p>", "x"), (1, "u", "<p>a</p>", "x"), (None, None, None, "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
