@@ -126,6 +126,24 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(table.limit(0), F.col("vec_id") % 20 == 0).collect() == []
 
 
+def test_clustered_vectors_need_few_comparisons(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((60, 32))[rng.integers(0, 60, 6000)] + 0.1 * rng.standard_normal((6000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[100:2100] = vectors[100]  # a very common vector
+    table = spark.createDataFrame([(i, v.tolist(), "x", 1.0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, id string, score double")
+    found = nearest_vectors(table, F.col("vec_id") % 100 == 0, k=10, tree_rows=300).toPandas()
+    hits = 0
+    for i, rows in found.groupby("query_id"):
+        scores = vectors @ vectors[i]
+        best = [j for j in np.lexsort((np.arange(6000), -scores.round(12))) if j != i][:10]
+        hits += len(set(rows.vec_id) & set(best))
+        if 100 <= i < 2100:
+            assert rows.sort_values("rank").vec_id.tolist() == best
+    assert found.query_id.nunique() == 60 and hits >= 0.9 * 600
+    assert found.groupby("query_id").verified.first().mean() < 0.1 * 6000
+
+
 def test_chi_square_quantile():
     assert abs(chi_square_quantile(0.95, 8) - 15.507) < 0.001 and abs(chi_square_quantile(0.99, 2) - 9.210) < 0.001
 
