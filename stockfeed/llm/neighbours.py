@@ -25,7 +25,7 @@ from stockfeed.llm.batches import list_column, lists_of, sorted_groups
 from stockfeed.session import cut_lineage
 
 #: Vectors in one block, and in each leaf of its tree; queries that are searched together; vectors that the blocks are fitted to.
-TREE_ROWS, LEAF_ROWS, QUERY_ROWS, SAMPLE_ROWS = 4096, 32, 4096, 50_000
+TREE_ROWS, LEAF_ROWS, QUERY_ROWS, SAMPLE_ROWS = 4096, 64, 4096, 50_000
 #: Parts of the rows with equal vectors that are ranked apart, so that a very common vector needs no single task.
 EQUAL_PARTS = 64
 
@@ -39,7 +39,7 @@ def nearest_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     dims: int = 8,
-    chance: float = 0.96,
+    chance: float = 0.92,
     seed: int = 0,
     tree_rows: int = TREE_ROWS,
 ) -> DataFrame:
@@ -98,13 +98,14 @@ def nearest_vectors(
             least = np.array([x[-1] if len(x) == k else -np.inf for x in scores])
             places = space.of_queries(queries)
             own = blocks.of(places)
-            for i in range(batch.num_rows):
-                near = numbers[_gaps(places[i], low, high) <= space.farthest(queries[i], least[i]) * bound]
-                near = near[near != own[i]]
-                rows = pa.array(np.full(len(near), i))
+            near = [np.flatnonzero((_gaps(places[i], low, high) <= space.farthest(queries[i], least[i]) * bound) & (numbers != own[i]))
+                    for i in range(batch.num_rows)]
+            block, row = np.concatenate(near), np.repeat(np.arange(len(near)), [len(x) for x in near])
+            for start in range(0, len(row), QUERY_ROWS):
+                some = row[start : start + QUERY_ROWS]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(near), batch.column("query_id").take(rows), batch.column("v").take(rows), pa.array(np.full(len(near), least[i]))],
-                    ["block", "id", "v", "least"])
+                    [pa.array(numbers[block[start : start + QUERY_ROWS]]), batch.column("query_id").take(pa.array(some)),
+                     batch.column("v").take(pa.array(some)), pa.array(least[some])], ["block", "id", "v", "least"])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, held = None, None
@@ -136,7 +137,7 @@ def nearest_vectors(
 
     asked = "block int, id long, v array<double>, least double"
     first = cut_lineage(searched(rows.filter("asks").select("id", "v").mapInArrow(at_home, asked)), "near")
-    found = first.unionByName(searched(first.mapInArrow(spread, asked)))
+    found = first.unionByName(cut_lineage(searched(first.mapInArrow(spread, asked)), "far")).drop("v")
     verified = found.groupBy("query_id").agg(F.sum("verified").alias("verified"))
     each = found.select("query_id", F.explode(F.arrays_zip("ids", "scores")).alias("x")).select("query_id", F.col("x.ids").alias("id"), F.col("x.scores").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
@@ -232,7 +233,7 @@ class ProjectedTree:
             half = np.argpartition(projected[rows, axis], len(rows) // 2)
             todo += [rows[half[: len(rows) // 2]], rows[half[len(rows) // 2 :]]]
         order = np.concatenate(leaves) if leaves else np.arange(0)
-        self.ids, self.points, self.projected = ids[order], points[order], projected[order]
+        self.ids, self.points = ids[order], points[order]
         self.starts = np.cumsum([0, *map(len, leaves)])
         dims = projected.shape[1]
         self.low = np.array([projected[x].min(axis=0) for x in leaves]).reshape(-1, dims)
@@ -253,12 +254,12 @@ class ProjectedTree:
             reach = self.space.farthest(query, worst) * bound if worst > -np.inf else np.inf
             if gaps[order[at]] > reach:
                 break
-            rows = np.concatenate([np.arange(self.starts[x], self.starts[x + 1]) for x in order[at : at + step]])
-            away = self.projected[rows] - place
-            rows = rows[(np.einsum("ij,ij->i", away, away) <= reach) & (self.ids[rows] != own)]
-            verified += len(rows)
-            ids = np.concatenate([ids, self.ids[rows]])
-            scores = np.concatenate([scores, np.einsum("ij,j->i", self.points[rows], query)])
+            spans = [slice(self.starts[x], self.starts[x + 1]) for x in order[at : at + step]]
+            some = np.concatenate([self.ids[x] for x in spans])
+            products = np.concatenate([self.points[x] @ query for x in spans])
+            verified += len(some)
+            useful = (products >= worst) & (some != own)
+            ids, scores = np.concatenate([ids, some[useful]]), np.concatenate([scores, products[useful]])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             at, step = at + step, min(64, step * 2)
