@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import Broadcast, SparkFiles
@@ -26,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockfeed.llm.batches import list_column, lists_of
 from stockfeed.llm.words import mix
 from stockfeed.session import cut_lineage
 
@@ -34,8 +34,9 @@ from stockfeed.session import cut_lineage
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The faster library can't split longer runs of white space.
 LONG_SPACE = re.compile(r"\s{20000}")
-SLICE_TOKENS = 1 << 20
-TOKENS = "id long, a array<int>, b array<int>"
+SLICE_TOKENS = 1 << 18
+# The ids of each text are kept as bytes, which takes half the memory and none of the conversions of a list.
+TOKENS = "id long, a binary, b binary"
 
 
 def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str,
@@ -61,7 +62,7 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str,
 
     a, b = ByteTokenizer(byte_vocabulary).spelled, PieceTokenizer(piece_model).spelled
     pairs = PerfectHash(possible_pairs(a, b))
-    sizes = tuple(np.array([len(x) for x in tokens]) for tokens in (a, b))
+    sizes = tuple(np.array([len(x) for x in spelled]) for spelled in (a, b))
     shared = spark.sparkContext.broadcast((pairs, *sizes))
     vectors = tokens.select("a", "b").mapInArrow(functools.partial(_count_links, shared=shared), "counts binary")
     counts = vectors.rdd.map(lambda row: np.frombuffer(row.counts, np.int64)).treeAggregate(
@@ -136,9 +137,13 @@ def _tokenize(batches: Iterable[pa.RecordBatch], names: tuple[str, str]) -> Iter
                 ids = (a.encode(" " + text), b.encode(text)) if text else ([], [])
                 wanted = b" " + (text or "").encode()
                 spelt = all(b"".join(map(t.spelled.__getitem__, x)) == wanted for t, x in zip((a, b), ids))
-                found.append([np.array(x if spelt else [], np.int32) for x in ids])
+                found.append([np.array(x if spelt else [], _id_type(len(t.spelled))).tobytes() for t, x in zip((a, b), ids)])
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), *(list_column([x[k] for x in found], pa.int32()) for k in range(2))], ["id", "a", "b"])
+                [part.column("id"), *(pa.array([x[k] for x in found], pa.binary()) for k in range(2))], ["id", "a", "b"])
+
+
+def _id_type(vocabulary: int) -> np.dtype:
+    return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
 
 
 def possible_pairs(a: Sequence[bytes], b: Sequence[bytes]) -> np.ndarray:
@@ -214,22 +219,25 @@ class Links:
         self.keys = a[self.a].astype(np.int64) << 32 | b[self.b]
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows with about SLICE_TOKENS tokens together, and the tokens of each kind with the length of each list."""
+def _slices(batches: Iterable[pa.RecordBatch], a_size: int, b_size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows with about SLICE_TOKENS tokens a together, and the tokens of each kind with the number of each text."""
+    kinds = [("a", _id_type(a_size)), ("b", _id_type(b_size))]
     for batch in batches:
-        sizes = lists_of(batch.column("a"))[1]
-        group = np.cumsum(sizes) // SLICE_TOKENS
+        group = np.cumsum(pc.binary_length(batch.column("a")).to_numpy()) // (SLICE_TOKENS * kinds[0][1].itemsize)
         cuts = np.flatnonzero(group[1:] != group[:-1]) + 1
         for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
             part = batch.slice(start, end - start)
-            (a, a_count), (b, b_count) = lists_of(part.column("a")), lists_of(part.column("b"))
-            yield part, a, a_count, b, b_count
+            found = []
+            for name, kind in kinds:
+                texts = part.column(name).to_pylist()
+                found += [np.frombuffer(b"".join(texts), kind), np.array([len(x) // kind.itemsize for x in texts], np.int64)]
+            yield part, *found
 
 
 def _count_links(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     pairs, a_sizes, b_sizes = shared.value
     counts = np.zeros(len(pairs.keys), np.int64)
-    for _, a, _, b, _ in _slices(batches):
+    for _, a, _, b, _ in _slices(batches, len(a_sizes), len(b_sizes)):
         counts += np.bincount(_known(pairs, Links(a, b, a_sizes, b_sizes).keys), minlength=len(counts))
     yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
 
@@ -245,7 +253,7 @@ def _look_up(batches: Iterable[pa.RecordBatch], shared: Broadcast, counted: Broa
     pairs, a_sizes, b_sizes = shared.value
     counts, best = counted.value
     digits = [_decimals(len(sizes), marks) for sizes, marks in ((a_sizes, ",|"), (b_sizes, ",;"))]
-    for part, a, a_count, b, b_count in _slices(batches):
+    for part, a, a_count, b, b_count in _slices(batches, len(a_sizes), len(b_sizes)):
         links = Links(a, b, a_sizes, b_sizes)
         count = counts[_known(pairs, links.keys)]
         ends = np.searchsorted(links.a, np.cumsum(a_count))

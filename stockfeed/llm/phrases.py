@@ -30,9 +30,9 @@ ROUNDS = ((1, 1), (2, 2), (3, None))
 # Counters of a summary for each one that its mass and the threshold ask for. More of them leave
 # fewer rare sequences to count again.
 SPARE = 8
-HELD = 1 << 22
-HELD_PHRASES = 400_000
-TEXT_BYTES = 1 << 22
+HELD = 1 << 21
+HELD_PHRASES = 300_000
+TEXT_BYTES = 1 << 21
 RANK_BUCKETS = 64
 
 _BLANK, _CUT = 1, 2
