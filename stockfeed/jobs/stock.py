@@ -84,6 +84,11 @@ def _pages(captures: DataFrame) -> DataFrame:
     )
 
 
+def runs_in_order(captures: DataFrame) -> DataFrame:
+    """The runs of each source and market, numbered by their start (``turn``)."""
+    return _runs(_pages(captures))
+
+
 def _runs(pages: DataFrame) -> DataFrame:
     """Runs in order of their start, each with the next complete run (``absence``)."""
     market = ["source", "market"]

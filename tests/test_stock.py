@@ -11,6 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from stockfeed.jobs.current_stock import current_stock_feed_job
 from stockfeed.jobs.stock import stock_history, vehicle_versions, with_median_price
 from stockfeed.schemas import RUN_CAPTURES
 from stockfeed.sources.captures import read_run_captures
@@ -110,3 +111,25 @@ def test_median_prices(spark):
         median = statistics.median(peers) if peers else None
         assert (r.peers, r.median_price) == (len(peers), median)
         assert r.gap_pct == (None if median is None or r.price is None else 100 * (float(r.price) - median) / median)
+
+
+def test_current_stock_shows_the_last_record_of_every_car_in_stock(spark, data_root, scratch_dir):
+    data = f"{data_root}/sf0.001"
+    found = {(r.source, r.market, r.vehicle_id): r for r in current_stock_feed_job(spark, data, scratch_dir).collect()}
+    refused = {(r.source, r.market, r.vehicle_id): r.reasons for r in spark.read.parquet(f"{scratch_dir}/quarantine").collect()}
+    captures = read_run_captures(spark, data).collect()
+    stock = {(r.source, r.market, r.vehicle_id) for r in vehicle_versions(read_run_captures(spark, data)).filter("valid_to is null").collect()}
+    assert found and set(found) | set(refused) == stock and not set(found) & set(refused) and all(refused.values())
+
+    starts, last = {}, {}
+    for c in captures:
+        run = c.source, c.market, c.run_id
+        starts[run] = min(starts.get(run, c.fetched_at), c.fetched_at)
+    for c in sorted(captures, key=lambda c: (starts[c.source, c.market, c.run_id], c.run_id, c.fetched_at, c.capture_id)):
+        if _vehicles(c) is not None:
+            for v in json.loads(c.body)["vehicleBasic" if c.source == "audi" else "products"]:
+                last[c.source, c.market, v.get("decodedCarId" if c.source == "audi" else "code")] = c.fetched_at, v
+    for (source, market, vehicle), r in found.items():
+        seen_at, v = last[source, market, vehicle]
+        assert r.seen_at == seen_at and r.description == (v["modelCode"]["description"] if source == "audi" else v.get("description"))
+        assert r.dealer_name == (v["dealer"]["name"] if source == "audi" else v["pointOfServices"][0]["displayName"])
