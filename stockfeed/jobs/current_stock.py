@@ -11,7 +11,7 @@ from stockfeed.operators import json_sources as js
 from stockfeed.operators.dealers import dealer_last_wins
 from stockfeed.schemas import FEED_COLUMNS
 from stockfeed.session import run_dir
-from stockfeed.sinks.feed import write_dealer_feeds, write_image_manifest, write_quarantine
+from stockfeed.sinks.feed import image_manifest, write_dealer_feeds, write_image_manifest, write_quarantine
 from stockfeed.sources.captures import read_dealer_rows, read_run_captures
 
 VEHICLE = ["source", "market", "vehicle_id"]
@@ -58,3 +58,31 @@ def stock_listings(captures: DataFrame, dealer_rows: DataFrame) -> DataFrame:
         nameless.select(*columns, *[c for c in LISTING_COLUMNS if c in nameless.columns]), allowMissingColumns=True)
     no_dealer = F.col("dealer_name").isNull() & (F.size("reasons") == 0)
     return rows.withColumn("reasons", F.when(no_dealer, F.array(F.lit("no_dealer"))).otherwise(F.col("reasons")))
+
+
+def image_store_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which stored vehicle images to download, replace or delete after the latest run of every search.
+
+    Columns: source, market, file_name, action and image_url (of the stored image for 'delete'). Stored are the images
+    that the vehicles in stock had before that run. Images of vehicles that are only missing because pages
+    were lost stay, and files whose image is the same give no row. The plan is written under ``out_dir``.
+    """
+    captures, dealers = read_run_captures(spark, data_dir), read_dealer_rows(spark, data_dir)
+    run = ["source", "market", "run_id"]
+    last = runs_in_order(captures).groupBy("source", "market").agg(F.max_by("run_id", "turn").alias("run_id"))
+    file = ["source", "market", "file_name"]
+
+    def images(some: DataFrame, url: str) -> DataFrame:
+        exported = stock_listings(some, dealers).filter(F.size("reasons") == 0)
+        return image_manifest(exported, "market").select(*file, F.col("image_url").alias(url), F.lit(True).alias(f"has_{url}"))
+
+    both = images(captures, "needed").join(images(captures.join(last, run, "left_anti"), "stored"), file, "full")
+    action = (
+        F.when(F.col("has_stored").isNull(), "download")
+        .when(F.col("has_needed").isNull(), "delete")
+        .when(~F.col("needed").eqNullSafe(F.col("stored")), "replace")
+    )
+    plan = both.select(*file, action.alias("action"), F.when(F.col("has_needed"), F.col("needed")).otherwise(F.col("stored")).alias("image_url"))
+    path = f"{out_dir or run_dir(spark, 'images')}/image_plan"
+    plan.filter("action is not null").write.mode("overwrite").parquet(path)
+    return spark.read.schema(plan.schema).parquet(path)

@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from stockfeed.jobs.current_stock import current_stock_feed_job
+from stockfeed.jobs.current_stock import current_stock_feed_job, image_store_sync
 from stockfeed.jobs.stock import stock_history, vehicle_versions, with_median_price
 from stockfeed.schemas import RUN_CAPTURES
 from stockfeed.sources.captures import read_run_captures
@@ -133,3 +133,35 @@ def test_current_stock_shows_the_last_record_of_every_car_in_stock(spark, data_r
         seen_at, v = last[source, market, vehicle]
         assert r.seen_at == seen_at and r.description == (v["modelCode"]["description"] if source == "audi" else v.get("description"))
         assert r.dealer_name == (v["dealer"]["name"] if source == "audi" else v["pointOfServices"][0]["displayName"])
+
+
+def test_image_plan_turns_the_stored_images_into_the_needed_ones(spark, data_root, scratch_dir):
+    data = f"{data_root}/sf0.001"
+    captures = read_run_captures(spark, data)
+    rows = captures.select("source", "market", "run_id", "fetched_at").collect()
+    start = {}
+    for r in rows:
+        run = r.source, r.market, r.run_id
+        start[run] = min(start.get(run, r.fetched_at), r.fetched_at)
+    last = {max((run for run in start if run[:2] == market), key=lambda run: (start[run], run[2]))[2] for market in {run[:2] for run in start}}
+    before = f"{scratch_dir}/before"
+    captures.filter(~F.col("run_id").isin(*last)).write.parquet(f"{before}/run_captures.parquet")
+    spark.read.parquet(f"{data}/dealer_rows.parquet").write.parquet(f"{before}/dealer_rows.parquet")
+
+    def images(tables, out):
+        current_stock_feed_job(spark, tables, out)
+        listings = {(r.source, r.market, r.vehicle_id): r.image_urls for r in spark.read.parquet(f"{out}/listings").filter(F.size("reasons") == 0).collect()}
+        return {(s, m, f"{v}_{i}.jpg"): url for (s, m, v), urls in listings.items() for i, url in enumerate(urls or [])}
+
+    stored, needed = images(before, f"{scratch_dir}/a"), images(data, f"{scratch_dir}/b")
+    plan = image_store_sync(spark, data, scratch_dir).collect()
+    assert {r.action for r in plan} >= {"download", "delete"} and len({r[:3] for r in plan}) == len(plan)
+    for r in plan:
+        key = r.source, r.market, r.file_name
+        assert (r.action == "download") == (key not in stored) and (r.action != "delete" or stored[key] == r.image_url)
+        if r.action == "delete":
+            del stored[key]
+        else:
+            assert stored.get(key) != r.image_url
+            stored[key] = r.image_url
+    assert stored == needed
