@@ -139,3 +139,27 @@ def test_changes_since_the_previous_feed(spark, scratch_dir):
     now = feed(("same", "1", None), ("cheaper", "8", None), ("fresh", "7", None))
     changes = _rows(feed_diff(spark, scratch_dir, now), "vehicle_id", "change", "old_price", "new_price")
     assert set(changes) == {("cheaper", "changed", "9", "8"), ("sold", "removed", "5", None), ("fresh", "new", None, "7")}
+
+
+def test_feeds_are_the_files_that_sparks_writer_makes(spark, scratch_dir):
+    # made-up names and cells that need escapes or quotes
+    names = ["", "A/B: Söhne [1]", "a=b%20'\"{}^#?*\\", " outer ", "tab\there", "same", "Same"]
+    cells = ["", None, 'a "quoted"\nline', " white ", "x,y", "\\", '"', "#1", "line\r\nend\n"]
+    rows = [tuple({"dealer_name": n, "url": c, "title": c, "image_4": c}.get(k) for k in FEED_COLUMNS) for n in names for c in cells]
+    listings = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in FEED_COLUMNS))
+    old = listings.filter("title is null")
+    for files in (1, 2):  # with several files for each dealer, Spark writes them
+        write_dealer_feeds(listings, f"{scratch_dir}/{files}/feeds", files_per_dealer=files)
+    one, several = (_files(f"{scratch_dir}/{files}") for files in (1, 2))
+    assert one.keys() == several.keys() and len(one) == len(names)
+    header = list(FEED_COLUMNS)
+    for dealer, lines in one.items():
+        assert lines[0] == header and sorted(lines[1:]) == sorted(x for x in several[dealer] if x != header)
+    assert len(glob.glob(f"{scratch_dir}/1/feeds/dealer=*/*")) == len(names)
+
+    # a rerun replaces the dealers that it has, also where there were more files
+    for files in (1, 2):
+        write_dealer_feeds(old.filter("dealer_name = 'same'"), f"{scratch_dir}/{files}/feeds")
+        after = _files(f"{scratch_dir}/{files}")
+        assert len([x for x in after.pop("same") if x != header]) == 1 and len(after) == len(names) - 1
+        assert all(len([x for x in lines if x != header]) == len(cells) for lines in after.values())
