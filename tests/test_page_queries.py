@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from stockfeed.jobs import queries as q
+from stockfeed.operators import elements
 from stockfeed.operators.dealers import BMW_START
-from stockfeed.operators.elements import Rule, Step, parse_page
+from stockfeed.operators.elements import PAGES_AT_ONCE, Rule, Step, few_pages, parse_page
 from tests import capture_fixtures as cf
 from tests import yard_fixtures as yf
 
@@ -135,3 +139,23 @@ def test_unknown_marked_sections_do_not_end_a_page():
 def test_no_markup_stops_the_parser(parts):
     rules = [Rule("link", (Step("a"),), attr="href", text=True), Rule("text", (Step("p"),), own_texts=True)]
     assert parse_page("<a href='1'>x</a>" + "".join(parts), rules)[0]["attr"] == "1"
+
+
+def test_a_task_parses_few_pages_at_a_time():
+    pages = pa.RecordBatch.from_pydict({"html": [f"<p>{i}</p>" for i in range(10_050)]})
+    parts = list(few_pages([pages, pages.slice(0, 0), pages.slice(7, 3)]))
+    assert max(part.num_rows for part in parts) == PAGES_AT_ONCE <= 1_000
+    assert pa.Table.from_batches(parts) == pa.Table.from_batches([pages, pages.slice(7, 3)])
+
+
+def test_plain_tags_read_as_the_tolerant_parser_reads_them(monkeypatch):
+    # made-up markup, broken on purpose
+    page = (
+        '<ul><li class="a" id="1">one<li class="a">two &amp; three</li></ul><p class="a">x<div class="a" title="1 > 0">y</p>'
+        '<textarea><b class="a">z</b></textarea><script>"<i class=\'a\'>"</script><B CLASS=a>w</B ><br class="a"/><p class="a" class="b'
+    )
+    rules = [Rule("a", (Step(cls="a"),), attr="class", text=True)]
+    found = parse_page(page, rules)
+    monkeypatch.setattr(elements, "PLAIN_START", re.compile("(?!)"))
+    monkeypatch.setattr(elements, "PLAIN_END", re.compile("(?!)"))
+    assert found == parse_page(page, rules) and len(found) > 5
