@@ -159,3 +159,11 @@ def test_plain_tags_read_as_the_tolerant_parser_reads_them(monkeypatch):
     monkeypatch.setattr(elements, "PLAIN_START", re.compile("(?!)"))
     monkeypatch.setattr(elements, "PLAIN_END", re.compile("(?!)"))
     assert found == parse_page(page, rules) and len(found) > 5
+
+
+def test_pages_go_to_python_a_few_at_a_time_and_without_their_other_columns(spark, folder):
+    pages = spark.read.parquet(f"{folder}/html_captures.parquet")
+    found = elements.extract_elements(pages, [Rule("link", (Step("a"),), attr="href")], keep=("capture_id", "fetched_at"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "Arrow" not in plan  # an Arrow batch holds 10,000 pages
+    assert found.filter("size(matches) > 0").count() > 0
