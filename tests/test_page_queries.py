@@ -167,3 +167,9 @@ def test_pages_go_to_python_a_few_at_a_time_and_without_their_other_columns(spar
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" in plan and "Arrow" not in plan  # an Arrow batch holds 10,000 pages
     assert found.filter("size(matches) > 0").count() > 0
+
+
+def test_detail_pages_of_all_sources_are_mapped_in_one_pass(spark, folder):
+    for query in (q.dealer_stock_by_day, q.listing_union):
+        plan = query(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        assert len([line for line in plan.splitlines() if "Relation [" in line and "html#" in line]) == 1
