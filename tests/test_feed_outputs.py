@@ -8,13 +8,15 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockfeed.functions.fields import default_image_base
 from stockfeed.jobs import queries as q
 from stockfeed.operators.dealers import BMW_START
 from stockfeed.schemas import FEED_COLUMNS
 from stockfeed.sinks.diff import feed_diff
-from stockfeed.sinks.feed import write_dealer_feeds
+from stockfeed.sinks import feed as sink
+from stockfeed.sinks.feed import read_dealer_feeds, write_dealer_feeds
 from tests import capture_fixtures as cf
 from tests import yard_fixtures as yf
 
@@ -163,3 +165,23 @@ def test_feeds_are_the_files_that_sparks_writer_makes(spark, scratch_dir):
         after = _files(f"{scratch_dir}/{files}")
         assert len([x for x in after.pop("same") if x != header]) == 1 and len(after) == len(names) - 1
         assert all(len([x for x in lines if x != header]) == len(cells) for lines in after.values())
+
+
+def test_several_tasks_write_and_read_the_file_of_a_large_dealer(spark, scratch_dir, monkeypatch):
+    # made-up cells that need quotes or have line breaks
+    cells = ['a "quoted"\nline', "x,y", '"', "line\r\nend\n", "plain", "Söhne\r", None, "", " white ", "\\", '\n"\n']
+    names = ["Large: [1] 100%"] * 40 + ["small"]
+    rows = [tuple({"dealer_name": n, "url": c, "title": f"{k}", "image_4": c}.get(f) for f in FEED_COLUMNS) for k, n in enumerate(names) for c in cells]
+    listings = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in FEED_COLUMNS))
+    write_dealer_feeds(listings, f"{scratch_dir}/whole/feeds")
+    whole = _rows(read_dealer_feeds(spark, f"{scratch_dir}/whole/feeds"))
+    monkeypatch.setattr(sink, "PART_BYTES", 997)
+    _, starts = sink._parted(sink.feed_rows(listings).select(F.col("dealer_name").alias("dealer"), F.to_csv(F.struct(*FEED_COLUMNS)).alias("line")))
+    assert len(starts) > 10 and {dealer for dealer, _ in starts} == {names[0]}
+    write_dealer_feeds(listings, f"{scratch_dir}/parts/feeds")
+    one, parted = (_files(f"{scratch_dir}/{name}") for name in ("whole", "parts"))
+    assert {d: sorted(lines) for d, lines in one.items()} == {d: sorted(lines) for d, lines in parted.items()}
+    assert len(glob.glob(f"{scratch_dir}/parts/feeds/dealer=*/*")) == 2
+    in_parts = read_dealer_feeds(spark, f"{scratch_dir}/parts/feeds")
+    assert in_parts.rdd.getNumPartitions() > 10
+    assert sorted(_rows(in_parts), key=str) == sorted(whole, key=str) and len(whole) == len(rows)
