@@ -117,7 +117,7 @@ def price_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     reaches the median as one row per distinct price.
     """
     price = fx.typed_price(F.col("price"))
-    rows = cut_lineage(CaptureRun(spark, data_dir).feed_listings().select(
+    rows = cut_lineage(CaptureRun(spark, data_dir).write_kept().feed_listings().select(
         "source", "vehicle_id", "dealer_name", _trimmed("Make").alias("make"), _trimmed("model").alias("model"),
         fx.typed_year(F.col("year")).alias("year"), F.when(price > 0, price).alias("price"),
     ), "prices")

@@ -173,3 +173,9 @@ def test_detail_pages_of_all_sources_are_mapped_in_one_pass(spark, folder):
     for query in (q.dealer_stock_by_day, q.listing_union):
         plan = query(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
         assert len([line for line in plan.splitlines() if "Relation [" in line and "html#" in line]) == 1
+
+
+def test_reports_parse_the_pages_once(spark, folder):
+    for report in (q.listings_per_dealer, q.feed_field_completeness, q.seed_coverage):
+        plan = report(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" not in plan  # they read the kept pages, which were parsed and written before
