@@ -176,6 +176,6 @@ def test_detail_pages_of_all_sources_are_mapped_in_one_pass(spark, folder):
 
 
 def test_reports_parse_the_pages_once(spark, folder):
-    for report in (q.listings_per_dealer, q.feed_field_completeness, q.seed_coverage, q.feed_reconciliation):
+    for report in (q.listings_per_dealer, q.feed_field_completeness, q.late_landing_impact, q.seed_coverage, q.feed_reconciliation):
         plan = report(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan  # they read the kept pages, which were parsed and written before
