@@ -28,7 +28,7 @@ def refetch_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     products = mercedes_detail_requests(spark, data_dir).filter("not captured").withColumn("source", F.lit("mercedes"))
     parts = [
         wanted(_failed(r), "failed", F.col("kind"), F.col("seeds")),
-        wanted(lk.frontier_step(r.kept, r.html, r.domains), "link", F.col("kind"), F.col("seed_ids")),
+        wanted(lk.frontier_step(r.kept_lists, r.html, r.domains), "link", F.col("kind"), F.col("seed_ids")),
         wanted(products, "product", F.lit("detail"), no_seeds),
         wanted(seeds, "seed", F.lit("list"), F.array("url")),
     ]

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stockfeed.jobs import queries as q
+from stockfeed.jobs.run import CaptureRun
 from stockfeed.operators import elements
 from stockfeed.operators.dealers import BMW_START
 from stockfeed.operators.elements import PAGES_AT_ONCE, Rule, Step, few_pages, parse_page
@@ -179,3 +180,14 @@ def test_reports_parse_the_pages_once(spark, folder):
     for report in (q.listings_per_dealer, q.feed_field_completeness, q.late_landing_impact, q.seed_coverage, q.feed_reconciliation):
         plan = report(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan  # they read the kept pages, which were parsed and written before
+
+
+def test_kept_list_pages_are_found_without_parsing_the_others(spark, scratch_dir):
+    # a made-up address that was a vehicle page first and a list page later
+    rows = yf.html_rows()
+    early = next(r for r in rows if r[2] == "list")
+    rows.append((900, early[1], "detail", *early[3:7], cf._ts(-600), cf._ts(-500)))
+    run = CaptureRun(spark, yf.write_tables(spark, scratch_dir, html_captures=rows))
+    expected = run.kept.filter("kind = 'list'")
+    assert sorted(_rows(run.kept_lists, "url", "capture_id")) == sorted(_rows(expected, "url", "capture_id"))
+    assert early[3] not in {r.url for r in run.kept_lists.collect()}
