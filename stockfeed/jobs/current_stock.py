@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockfeed.jobs.run import LISTING_COLUMNS
-from stockfeed.jobs.stock import runs_in_order, vehicle_versions
+from stockfeed.jobs.stock import page_versions, runs_in_order, stock_pages
 from stockfeed.operators import json_sources as js
 from stockfeed.operators.dealers import dealer_last_wins
 from stockfeed.schemas import FEED_COLUMNS
@@ -26,7 +26,8 @@ def current_stock_feed_job(spark: SparkSession, data_dir: str, out_dir: str | No
     record was good. Feeds, manifest and quarantine are written under ``out_dir``.
     """
     out = out_dir or run_dir(spark, "current-stock")
-    stock_listings(read_run_captures(spark, data_dir), read_dealer_rows(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/listings")
+    captures = read_run_captures(spark, data_dir)
+    stock_listings(captures, stock_pages(captures), read_dealer_rows(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/listings")
     listings = spark.read.parquet(f"{out}/listings")
     write_quarantine(listings.filter(F.size("reasons") > 0).select(*VEHICLE, "capture_id", "pos", "reasons"), f"{out}/quarantine")
     exported = listings.filter(F.size("reasons") == 0)
@@ -35,12 +36,15 @@ def current_stock_feed_job(spark: SparkSession, data_dir: str, out_dir: str | No
     return exported.select(*FEED_COLUMNS, "source", "market", "seen_at")
 
 
-def stock_listings(captures: DataFrame, dealer_rows: DataFrame) -> DataFrame:
-    """The latest record of every vehicle in stock as a listing, with the reasons that keep it from the feeds."""
-    in_stock = vehicle_versions(captures).filter("valid_to is null").select(*VEHICLE)
-    runs = runs_in_order(captures).select("source", "market", "run_id", "turn")
-    place = captures.join(runs, ["source", "market", "run_id"]).select("capture_id", "market", "turn")
-    pages = captures.withColumn("kind", F.lit("list"))
+def stock_listings(captures: DataFrame, pages: DataFrame, dealer_rows: DataFrame) -> DataFrame:
+    """The latest record of every vehicle in stock as a listing, with the reasons that keep it from the feeds.
+
+    ``pages`` are those of :func:`stock_pages`; captures of other runs are left out.
+    """
+    in_stock = page_versions(pages).filter("valid_to is null").select(*VEHICLE)
+    runs = runs_in_order(pages).select("source", "market", "run_id", "turn")
+    place = pages.join(runs, ["source", "market", "run_id"]).select("capture_id", "market", "turn")
+    lists = captures.withColumn("kind", F.lit("list"))
 
     def latest(records: DataFrame, source: str) -> DataFrame:
         found = records.withColumn("source", F.lit(source)).join(place, "capture_id").join(in_stock, VEHICLE, "left_semi")
@@ -48,8 +52,8 @@ def stock_listings(captures: DataFrame, dealer_rows: DataFrame) -> DataFrame:
         order = F.struct("turn", "fetched_at", "capture_id", "pos")
         return found.groupBy(*VEHICLE).agg(F.max_by(F.struct(*rest), order).alias("r")).select(*VEHICLE, "r.*")
 
-    audi = latest(js.audi_records(pages, kept=False), "audi")
-    mercedes = latest(js.mercedes_records(pages, kept=False), "mercedes").withColumns(
+    audi = latest(js.audi_records(lists, kept=False), "audi")
+    mercedes = latest(js.mercedes_records(lists, kept=False), "mercedes").withColumns(
         {column: F.lit(None).cast("string") for column in ("rego", "comments")})
     named = js.enrich_with_dealers(mercedes, js.mercedes_dealers(dealer_last_wins(dealer_rows)))
     nameless = mercedes.filter("pos_name is null")
@@ -69,14 +73,15 @@ def image_store_sync(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     captures, dealers = read_run_captures(spark, data_dir), read_dealer_rows(spark, data_dir)
     run = ["source", "market", "run_id"]
-    last = runs_in_order(captures).groupBy("source", "market").agg(F.max_by("run_id", "turn").alias("run_id"))
+    pages = stock_pages(captures)
+    last = runs_in_order(pages).groupBy("source", "market").agg(F.max_by("run_id", "turn").alias("run_id"))
     file = ["source", "market", "file_name"]
 
     def images(some: DataFrame, url: str) -> DataFrame:
-        exported = stock_listings(some, dealers).filter(F.size("reasons") == 0)
+        exported = stock_listings(captures, some, dealers).filter(F.size("reasons") == 0)
         return image_manifest(exported, "market").select(*file, F.col("image_url").alias(url), F.lit(True).alias(f"has_{url}"))
 
-    both = images(captures, "needed").join(images(captures.join(last, run, "left_anti"), "stored"), file, "full")
+    both = images(pages, "needed").join(images(pages.join(last, run, "left_anti"), "stored"), file, "full")
     action = (
         F.when(F.col("has_stored").isNull(), "download")
         .when(F.col("has_needed").isNull(), "delete")

@@ -34,9 +34,18 @@ def stock_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.read.schema(history.schema).parquet(out)
 
 
+def stock_pages(captures: DataFrame) -> DataFrame:
+    """List captures of repeated runs with their page number and vehicles, parsed once and written."""
+    return cut_lineage(_pages(captures), "stock-pages")
+
+
 def vehicle_versions(captures: DataFrame) -> DataFrame:
     """The rows of :func:`stock_history` for list captures of repeated runs."""
-    pages = cut_lineage(_pages(captures), "stock-pages")
+    return page_versions(stock_pages(captures))
+
+
+def page_versions(pages: DataFrame) -> DataFrame:
+    """The same for pages of :func:`stock_pages`."""
     market, run = ["source", "market"], ["source", "market", "run_id"]
     vehicle = [*market, "vehicle_id"]
     shown = (
@@ -44,7 +53,7 @@ def vehicle_versions(captures: DataFrame) -> DataFrame:
         .filter("v.vehicle_id is not null")
         .groupBy(*run, F.col("v.vehicle_id").alias("vehicle_id"))
         .agg(F.max_by("v", F.struct("fetched_at", "capture_id", "pos")).alias("v"))
-        .join(_runs(pages), run)
+        .join(runs_in_order(pages), run)
         .select(*vehicle, "turn", "start", "absence", F.struct("v.price", "v.dealer_name").alias("offer"))
     )
     in_order = Window.partitionBy(*vehicle).orderBy("turn")
@@ -84,13 +93,8 @@ def _pages(captures: DataFrame) -> DataFrame:
     )
 
 
-def runs_in_order(captures: DataFrame) -> DataFrame:
-    """The runs of each source and market, numbered by their start (``turn``)."""
-    return _runs(_pages(captures))
-
-
-def _runs(pages: DataFrame) -> DataFrame:
-    """Runs in order of their start, each with the next complete run (``absence``)."""
+def runs_in_order(pages: DataFrame) -> DataFrame:
+    """The runs of each source and market, numbered by their start (``turn``), each with the next complete run (``absence``)."""
     market = ["source", "market"]
     runs = (
         pages.groupBy(*market, "run_id", "number")

@@ -11,9 +11,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from stockfeed.jobs import stock
 from stockfeed.jobs.current_stock import current_stock_feed_job, image_store_sync
 from stockfeed.jobs.stock import stock_history, vehicle_versions, with_median_price
-from stockfeed.schemas import RUN_CAPTURES
+from stockfeed.schemas import DEALER_ROWS, RUN_CAPTURES
 from stockfeed.sources.captures import read_run_captures
 
 DAY0 = datetime(2026, 3, 2)
@@ -165,3 +166,12 @@ def test_image_plan_turns_the_stored_images_into_the_needed_ones(spark, data_roo
             assert stored.get(key) != r.image_url
             stored[key] = r.image_url
     assert stored == needed
+
+
+def test_the_image_plan_parses_the_searches_once(spark, scratch_dir, monkeypatch):
+    for name, schema in (("run_captures", RUN_CAPTURES), ("dealer_rows", DEALER_ROWS)):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    parse, parsed = stock._pages, []
+    monkeypatch.setattr(stock, "_pages", lambda captures: parsed.append(captures) or parse(captures))
+    assert image_store_sync(spark, scratch_dir).count() == 0
+    assert len(parsed) == 1
