@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from stockfeed.jobs import queries as q
 from stockfeed.jobs.backfill import feed_backfill_by_day
+from stockfeed.jobs.run import CaptureRun
 from stockfeed.schemas import FEED_COLUMNS
 from stockfeed.sinks.feed import read_dealer_feeds
 from tests import capture_fixtures as cf
@@ -45,3 +48,17 @@ def test_backfill_equals_one_job_a_day(spark, scratch_dir):
     assert _sorted(read_dealer_feeds(spark, f"{out}/feeds"), FEED_COLUMNS) == _sorted(read_dealer_feeds(spark, f"{one}/feeds"), FEED_COLUMNS)
     written = _sorted(spark.read.parquet(f"{out}/quarantine"), ["level", "source", "capture_id", "pos", "reasons", "run_day"])
     assert written == sorted(quarantine, key=repr)
+
+
+def test_an_earlier_run_reads_what_is_parsed_already(spark, scratch_dir):
+    # two made-up days, the second with more pages than the first
+    first = [_on_day(rows, 0, lambda r: r[0] not in (4, 10)) for rows in (yf.json_rows(), yf.html_rows())]
+    second = [_on_day(rows, 1, lambda r: True) for rows in (yf.json_rows(), yf.html_rows())]
+    both = yf.write_tables(spark, f"{scratch_dir}/both", json_captures=first[0] + second[0], html_captures=first[1] + second[1])
+    alone = yf.write_tables(spark, f"{scratch_dir}/first", json_captures=first[0], html_captures=first[1])
+    start = min(r[7] for rows in second for r in rows)
+    assert max(r[7] for rows in first for r in rows) < start
+    earlier = CaptureRun(spark, both).fetched_before(F.lit(start))
+    assert "BatchEvalPython" not in earlier.all_listings()._jdf.queryExecution().executedPlan().toString()
+    for found, wanted in ((earlier.all_listings(), CaptureRun(spark, alone).all_listings()), (earlier.quarantine_all(), CaptureRun(spark, alone).quarantine_all())):
+        assert _sorted(found, found.columns) == _sorted(wanted, found.columns) != []
