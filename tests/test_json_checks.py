@@ -12,6 +12,7 @@ from stockfeed.functions import fields as fx
 from stockfeed.functions import markup
 from stockfeed.functions.json import is_json_object, numbers_as_text
 from stockfeed.jobs.coverage import list_page_coverage
+from stockfeed.operators import json_sources as js
 from stockfeed.sinks.feed import FEED_SCHEMA, empty_dealer_feeds, read_dealer_feeds, write_dealer_feeds
 
 
@@ -28,6 +29,13 @@ def test_one_json_object(spark):
     assert wrong == []
 
 
+def test_each_body_is_parsed_once_for_its_records(spark):
+    bodies = spark.createDataFrame([], "capture_id long, source string, kind string, url string, body string, fetched_at timestamp")
+    # the check for one object, the records, and for audi the places as numbers
+    for records, parses in ((js.audi_records(bodies, kept=False), 3), (js.mercedes_records(bodies, kept=False), 2), (js.mercedes_detail_rows(bodies), 2)):
+        assert records._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == parses
+
+
 def test_numbers_keep_their_spelling(spark):
     number_texts = ["12.50", "12345678.5", "-0.0", "1E+5", "100", "12345678901234567890.10"]
     long = 'é\\" 7 \\\\' * 20_000
