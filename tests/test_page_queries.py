@@ -157,11 +157,26 @@ def test_plain_tags_read_as_the_tolerant_parser_reads_them(monkeypatch):
     )
     rules = [Rule("a", (Step(cls="a"),), attr="class", text=True)]
     found = parse_page(page, rules)
+    monkeypatch.setattr(elements, "PLAIN_PIECE", re.compile("(?!)"))
+    assert found == parse_page(page, rules)
     monkeypatch.setattr(elements, "PLAIN_START", re.compile("(?!)"))
     monkeypatch.setattr(elements, "PLAIN_END", re.compile("(?!)"))
     assert found == parse_page(page, rules) and len(found) > 5
 
 
+def test_plain_pages_need_no_tolerant_parser(monkeypatch):
+    # a made-up page
+    page = (
+        '<!DOCTYPE html><html lang="en"><head><title>Cars</title></head><body><a href="/?a=1&amp;b=2">A &amp; B</a>'
+        '<script>if (a < b) { c("<a>") }</script>\n<ul><li>VIN: <span class="info">X1</span></li></ul><br></body></html>'
+    )
+    rules = [Rule("link", (Step("a"),), attr="href", text=True), Rule("info", (Step("li"), Step("span", cls="info")), text=True)]
+    left = []
+    monkeypatch.setattr(elements._PageParser, "feed", lambda self, rest: left.append(rest))
+    assert [(m["attr"], m["text"]) for m in parse_page(page, rules)] == [("/?a=1&b=2", "A & B"), (None, "X1")]
+    assert left == ["</html>"]
+
+
 def test_pages_go_to_python_a_few_at_a_time_and_without_their_other_columns(spark, folder):
     pages = spark.read.parquet(f"{folder}/html_captures.parquet")
     found = elements.extract_elements(pages, [Rule("link", (Step("a"),), attr="href")], keep=("capture_id", "fetched_at"))
